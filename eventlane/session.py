@@ -66,7 +66,7 @@ def get_session(master: str | None = None, app_name: str = "eventlane", **conf:
     """
     builder = SparkSession.builder.appName(app_name)
     builder = builder.master(master or os.environ.get("SPARK_MASTER", "local[*]"))
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     for key, value in conf.items():
