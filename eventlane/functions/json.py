@@ -30,11 +30,22 @@ from pyspark.sql import functions as F
 # Python's json module treats only these four characters as white space.
 JSON_WHITESPACE_CLASS = "[ \\t\\r\\n]"
 
-# A JSON string token, or a bare NaN / Infinity / -Infinity token.
-_STRING_OR_NONFINITE = '("(?:[^"\\\\]|\\\\.)*")|(-?Infinity|NaN)'
+# A JSON string token, or a bare NaN / Infinity / -Infinity token standing where a
+# value can stand: after the start, '[', ',' or ':' (and white space), and before
+# white space, ',', ']', '}' or the end.
+_STRING_OR_NONFINITE = (
+    '("(?:[^"\\\\]|\\\\.)*")'
+    "|((?:^|[\\[,:])[ \\t\\r\\n]*)(-?Infinity|NaN)(?=[ \\t\\r\\n,\\]}]|$)"
+)
 _MARK = "\u0001"
-# Stand-in for a non-finite number: a JSON number that is not an integer.
-_NONFINITE_STANDIN = "0.5"
+# Stand-ins for the non-finite numbers while Spark parses: 38-digit decimals
+# (never integers, so typed reads treat them as the numbers they are), which
+# json_text turns back into NaN, Infinity and -Infinity on output.
+_STANDINS = {
+    "NaN": "0.31415926535897932384626433832795028841",
+    "Infinity": "0.14142135623730950488016887242096980785",
+    "-Infinity": "-0.27182818284590452353602874713526624977",
+}
 
 
 def _col(c) -> Column:
@@ -43,9 +54,21 @@ def _col(c) -> Column:
 
 def _replace_nonfinite(text: Column) -> Column:
     """Replace bare NaN/Infinity tokens outside strings by a finite non-integer."""
-    marked = F.regexp_replace(text, _STRING_OR_NONFINITE, "$1" + _MARK + "$2")
-    swapped = F.regexp_replace(marked, _MARK + "(-?Infinity|NaN)", _NONFINITE_STANDIN)
-    return F.regexp_replace(swapped, _MARK, "")
+    out = F.regexp_replace(text, _STRING_OR_NONFINITE, "$1$2" + _MARK + "$3")
+    for token in ("-Infinity", "Infinity", "NaN"):
+        out = F.regexp_replace(out, _MARK + token, _STANDINS[token])
+    return F.regexp_replace(out, _MARK, "")
+
+
+def json_text(v) -> Column:
+    """Compact JSON text of a parsed VARIANT (or map of VARIANTs), non-finite numbers restored."""
+    out = F.to_json(_col(v))
+    restored = out
+    for token in ("-Infinity", "Infinity", "NaN"):
+        digits = _STANDINS[token].replace(".", "\\.")
+        restored = F.regexp_replace(restored, "(?<![0-9.])" + digits + "(?![0-9])", token)
+    return F.when(out.rlike("0\\.(31415926535897932384626433832795028841|14142135623730950488016887242096980785"
+                            "|27182818284590452353602874713526624977)"), restored).otherwise(out)
 
 
 def _python_compatible_text(text: Column) -> Column:
@@ -182,4 +205,4 @@ def has_key(v, key: str) -> Column:
 
 def variant_text(v) -> Column:
     """Compact JSON text of a VARIANT."""
-    return F.to_json(_col(v))
+    return json_text(v)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.functions.ids import derived_uuid
-from eventlane.functions.json import long_at, object_keys_count
+from eventlane.functions.json import json_text, long_at, object_keys_count
 from eventlane.operators.lines import split_lines, with_saved_offsets
 from eventlane.operators.sequence import with_sequence
 
@@ -105,7 +105,7 @@ def stamp_package_id(lines: DataFrame, size: int = PACKAGE_SIZE) -> DataFrame:
         "line_no",
         F.variant_get(F.col("_m")["package_id"], "$", "string").alias("package_id"),
         F.size(F.map_keys("_m")).cast("int").alias("key_count"),
-        F.to_json("_m").alias("value"),
+        json_text("_m").alias("value"),
     )
 
 
@@ -138,7 +138,7 @@ def replay_packages(lines: DataFrame, state: DataFrame, run_id: str = "replay",
         "package_no",
         "package_id",
         long_at("parsed", "id").alias("event_id"),
-        F.to_json(stamp_value("parsed", "package_id")).alias("value"),
+        json_text(stamp_value("parsed", "package_id")).alias("value"),
     )
     tail = stamped.where(F.col("_objects") < size).select("source", "line_no", "package_no", "value")
     old = j.groupBy("source").agg(F.first("saved_offset").alias("old_offset"))

@@ -115,14 +115,23 @@ def archive_records(stream: DataFrame, path: str, checkpoint: str, fmt: str = "a
     return _trigger(w, interval, available_now).start()
 
 
-def require_avro(spark: SparkSession) -> None:
+def has_format(spark: SparkSession, fmt: str) -> bool:
+    """True when the session can resolve the data source `fmt`."""
+    jvm = spark.sparkContext._jvm
     try:
-        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroFileFormat")
-    except Exception as exc:  # the JVM reports a missing class as a Py4J error
+        jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
+            fmt, spark._jsparkSession.sessionState().conf())
+        return True
+    except Exception:
+        return False
+
+
+def require_avro(spark: SparkSession) -> None:
+    if not has_format(spark, "avro"):
         raise RuntimeError(
             "Avro output needs the spark-avro module (org.apache.spark:spark-avro); "
             "add it to the session's packages or pass fmt='parquet'"
-        ) from exc
+        )
 
 
 def write_partitioned_lake(flat_stream: DataFrame, path: str, checkpoint: str, compression: str = "zstd",

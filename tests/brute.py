@@ -24,6 +24,11 @@ def loads(text):
         return False, None
 
 
+def canon(v) -> str:
+    """Canonical JSON text, so values holding NaN still compare equal."""
+    return json.dumps(v, sort_keys=True)
+
+
 def verdict(text):
     if text.strip(WS) == "":
         return "blank"
