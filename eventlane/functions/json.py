@@ -101,6 +101,18 @@ def parse_json_text(text) -> Column:
     return _parse_prepared(_python_compatible_text(_col(text)))
 
 
+def compute_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column `name` = expr, evaluated once per row and kept as a column.
+
+    The optimizer pushes filters below the projection that computes their
+    inputs by substituting the expression, so a filter on a costly derived
+    value re-evaluates it (and long substituted expressions produce methods
+    too large for the JIT).  A one-row generator is a boundary filters do not
+    cross: the value is computed once, and later steps read the column.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def with_parsed_json(df: DataFrame, text, name: str = "parsed") -> DataFrame:
     """Add column `name`: parse_json_text(text), parsed exactly once per row.
 
@@ -111,9 +123,8 @@ def with_parsed_json(df: DataFrame, text, name: str = "parsed") -> DataFrame:
     later filters read instead of recomputing.
     """
     tmp = "_" + name + "_text"
-    staged = df.withColumn(tmp, _python_compatible_text(_col(text)))
-    one = F.array(F.struct(_parse_prepared(F.col(tmp)).alias(name)))
-    return staged.select("*", F.inline(one)).drop(tmp)
+    staged = compute_once(df, tmp, _python_compatible_text(_col(text)))
+    return compute_once(staged, name, _parse_prepared(F.col(tmp))).drop(tmp)
 
 
 def _schema(v: Column) -> Column:

@@ -80,12 +80,13 @@ def customer_activity(flat: DataFrame) -> DataFrame:
 
 def late_event_report(flat: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per arrival day: events, unreadable times, events later than the allowance, worst delay."""
-    delay = F.col("broker_time").cast("double") - F.col("event_time").cast("double")
+    # Whole microseconds keep the comparison and the rounding exact.
+    delay_us = F.unix_micros("broker_time") - F.unix_micros("event_time")
     return flat.groupBy(F.to_date("broker_time").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event_time").isNull()).alias("unreadable_time"),
-        F.count_if(delay > late_after_seconds).alias("late_events"),
-        F.max(F.floor(delay)).cast("bigint").alias("max_delay_seconds"),
+        F.count_if(delay_us > late_after_seconds * 1_000_000).alias("late_events"),
+        F.max(F.floor(delay_us / 1_000_000)).cast("bigint").alias("max_delay_seconds"),
     )
 
 

@@ -13,7 +13,16 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.functions.json import at, is_object, is_object_at, long_at, parse_json_text, string_at, with_parsed_json
+from eventlane.functions.json import (
+    at,
+    compute_once,
+    is_object,
+    is_object_at,
+    long_at,
+    parse_json_text,
+    string_at,
+    with_parsed_json,
+)
 from eventlane.functions.time import parse_event_time
 from eventlane.sources.topics import RAW_TOPIC, as_text, header_int
 
@@ -41,15 +50,16 @@ def _typed(p, path: str, kind: str) -> Column:
 
 
 def with_parsed_value(records: DataFrame) -> DataFrame:
-    """Add `_v` (value as VARIANT, null unless a JSON value) and `_is_object`."""
+    """Add `_v` (value as VARIANT, null unless a JSON value), `_is_object` and `_k` (parsed key)."""
     r = with_parsed_json(records, as_text("value"), "_v")
+    r = with_parsed_json(r, as_text("key"), "_k")
     return r.withColumn("_is_object", is_object("_v"))
 
 
-def key_event_id(key="key") -> Column:
-    """The key's integer id when the key is a JSON object with an integer id, else null."""
-    k = parse_json_text(as_text(key))
-    return F.when(is_object_at(k), long_at(k, "id"))
+def key_event_id(parsed_key="_k") -> Column:
+    """The key's integer id when the (parsed) key is a JSON object with an integer id, else null."""
+    k = F.col(parsed_key) if isinstance(parsed_key, str) else parsed_key
+    return F.when(is_object(k), long_at(k, "id"))
 
 
 def flatten_events(records: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
@@ -62,7 +72,7 @@ def flatten_events(records: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
     src = records.where(F.col("topic") == topic) if topic else records
     r = with_parsed_value(src).where("_is_object")
     ev = F.try_variant_get(F.col("_v"), "$['event']", "variant")
-    r = r.withColumn("_ev", F.when(is_object(ev), ev))
+    r = compute_once(r, "_ev", F.when(is_object(ev), ev))
     cols = [
         "topic", "partition", "offset",
         F.col("timestamp").alias("broker_time"),

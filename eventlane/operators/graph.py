@@ -80,12 +80,15 @@ def coview_edges(flat: DataFrame, gap_seconds: int = COVIEW_GAP_SECONDS) -> Data
     )
 
 
-def product_coview_rank(flat: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def product_coview_rank(flat: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                         max_rounds: int = 300) -> DataFrame:
     """Weighted PageRank over the co-view graph: product, rank, in_weight, out_weight.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) w(u,v)/out(u) + dangling mass / N).
-    Power iteration until the L1 change is below `tol`.
+    Power iteration until the L1 change of a step is below `tol`.  Each round
+    is one job: the new ranks are cached while one small aggregate gives both
+    the change and the next dangling mass; every few rounds they are
+    checkpointed to the shared folder, which bounds lineage and plan size.
     """
     edges = _cut(coview_edges(flat), 0)
     out_w = edges.groupBy(F.col("src").alias("product")).agg(F.sum("weight").alias("out_weight"))
@@ -104,18 +107,24 @@ def product_coview_rank(flat: DataFrame, damping: float = 0.85, tol: float = 1e-
         "src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")
     )
     share = _cut(share, 0)
-    ranks = nodes.select("product", F.lit(1.0 / n).alias("rank"))
+    base_nodes = nodes.select("product", (F.col("out_weight") == 0).alias("dangling"))
+    ranks = _cut(base_nodes.withColumn("rank", F.lit(1.0 / n)), 0)
+    dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    cached = None
     for round_no in range(1, max_rounds + 1):
-        dangling = ranks.join(nodes.where(F.col("out_weight") == 0), "product").agg(F.sum("rank")).first()[0] or 0.0
-        flow = share.join(ranks.withColumnRenamed("product", "src"), "src").groupBy(
+        flow = share.join(ranks.select(F.col("product").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("product")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.select("product").join(flow, "product", "left").select(
-            "product", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-        new = _cut(new, round_no)
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "product").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new
-        if delta is not None and delta < tol:
+        new = ranks.select("product", "dangling", F.col("rank").alias("_old")).join(flow, "product", "left") \
+            .select("product", "dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_old")
+        new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling")).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % CHECKPOINT_EVERY else None
+        ranks = new.drop("_old")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return nodes.join(ranks, "product").select("product", "rank", "in_weight", "out_weight")
+    return nodes.join(ranks.select("product", "rank"), "product").select("product", "rank", "in_weight", "out_weight")

@@ -23,9 +23,10 @@ def session_events(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     f = flat.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
     f = f.select("customer_id", "event_time", "topic", "partition", "offset", "type", "product")
     withprev = ordered_scan(f, "customer_id", EVENT_ORDER, previous=["event_time"])
-    gap = F.col("event_time").cast("double") - F.col("prev_event_time").cast("double")
+    gap_us = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     starts = withprev.withColumn(
-        "_start", F.when(F.col("prev_event_time").isNull() | (gap > gap_seconds), 1).otherwise(0).cast("bigint")
+        "_start", F.when(F.col("prev_event_time").isNull() | (gap_us > gap_seconds * 1_000_000), 1)
+        .otherwise(0).cast("bigint")
     )
     numbered = ordered_scan(starts, "customer_id", EVENT_ORDER, running=["_start"])
     return numbered.withColumnRenamed("run__start", "session_no").drop("_start")
@@ -51,7 +52,7 @@ def sessionize(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
 
 def session_durations(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     s = sessions(flat, gap_seconds)
-    dur = F.col("last_event_time").cast("double") - F.col("session_start").cast("double")
+    dur = (F.unix_micros("last_event_time") - F.unix_micros("session_start")) / 1_000_000
     return s.withColumn("duration_seconds", dur).withColumn("session_date", F.to_date("session_start"))
 
 

@@ -11,7 +11,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small table written as a single Parquet row group is read by one task,
+    which leaves the CPU-heavy JSON parsing of every row to one core.  Only
+    then is the scan spread round-robin over the cores; a large table has
+    far more splits than cores and is left as it is, with no extra shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, `<data_dir>/<name>.parquet`, as a batch DataFrame."""
     configure(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))

@@ -116,7 +116,9 @@ class TopicLog:
             if topics:
                 opts["subscribe"] = ",".join(topics)
             return spark.read.format("kafka").options(**opts).load()
-        df = spark.read.options(**options).parquet(self.path)
+        from eventlane.sources.tables import spread_small_scan
+
+        df = spread_small_scan(spark.read.options(**options).parquet(self.path))
         return df.where(F.col("topic").isin(topics)) if topics else df
 
     def read_stream(self, spark: SparkSession, topics=None, **options: str) -> DataFrame:
