@@ -39,20 +39,25 @@ def identity_stitching(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
         & F.col("ip").isNotNull() & (F.trim("ip") != "")
         & F.col("user_agent").isNotNull() & (F.trim("user_agent") != "")
     )
-    edges = f.select("customer_id", F.xxhash64("ip", "user_agent").alias("_dh"), "ip", "user_agent")
+    edges = f.select("customer_id", "ip", "user_agent")
     edges = edges.dropDuplicates(["customer_id", "ip", "user_agent"])
     # Devices get a compact id; the text pair identifies them exactly.
     devices = edges.select("ip", "user_agent").distinct().withColumn("device", F.monotonically_increasing_id())
     edges = edges.join(devices, ["ip", "user_agent"]).select("customer_id", "device")
     edges = _cut(edges, 0)
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
+    labels = _cut(labels, 0)
+    cached = None
     for round_no in range(1, max_rounds + 1):
         dev = edges.join(labels, "customer_id").groupBy("device").agg(F.min("label").alias("dlabel"))
         new = edges.join(dev, "device").groupBy("customer_id").agg(F.min("dlabel").alias("label"))
-        new = _cut(new, round_no)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "customer_id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+        new = new.join(labels.withColumnRenamed("label", "_old"), "customer_id")
+        new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
+        changed = new.agg(F.count_if(F.col("label") != F.col("_old"))).first()[0]
+        if cached is not None:
+            cached.unpersist()
+        cached = new if round_no % CHECKPOINT_EVERY else None
+        labels = new.drop("_old")
         if changed == 0:
             break
     cust = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_customers"))
