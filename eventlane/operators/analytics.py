@@ -90,19 +90,26 @@ def late_event_report(flat: DataFrame, late_after_seconds: int = 3600) -> DataFr
     )
 
 
-def package_integrity(flat: DataFrame, records: DataFrame) -> DataFrame:
-    """Per package id: records, distinct events, repeated deliveries, partitions, arrival span.
+def package_integrity(records: DataFrame) -> DataFrame:
+    """Per package id on the raw topic: records, distinct events, repeated deliveries, partitions, arrival span.
 
-    Repeats compare key and value bytes, which the flat rows do not carry, so
-    those come from the records, joined on the record coordinates.
+    One pass over the records: the value is parsed once for its package id and
+    the key for its event id, while repeats compare the raw key and value
+    bytes (as a 128-bit pair of hashes), so no join back to the records is needed.
     """
-    f = flat.where(F.col("package_id").isNotNull())
-    pair = records.select(
-        "topic", "partition", "offset",
-        F.xxhash64("key", "value").alias("_h1"), F.sha2(F.concat_ws("|", F.hex("key"), F.hex("value")), 256).alias("_h2"),
-    ).dropDuplicates(["topic", "partition", "offset"])
-    j = f.join(pair, ["topic", "partition", "offset"], "left")
-    return j.groupBy("package_id").agg(
+    from eventlane.operators.decode import RAW_TOPIC, key_event_id, with_parsed_value
+    from eventlane.functions.json import string_at
+
+    raw = with_parsed_value(records.where(F.col("topic") == RAW_TOPIC)).where("_is_object")
+    rows = raw.select(
+        string_at("_v", "package_id").alias("package_id"),
+        key_event_id().alias("event_id"),
+        "partition",
+        F.col("timestamp").alias("broker_time"),
+        F.xxhash64("key", "value").alias("_h1"),
+        F.hash("key", "value").alias("_h2"),
+    ).where(F.col("package_id").isNotNull())
+    return rows.groupBy("package_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("event_id").alias("distinct_events"),
         (F.count(F.lit(1)) - F.count_distinct("_h1", "_h2")).alias("repeated_records"),

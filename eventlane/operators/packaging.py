@@ -166,11 +166,11 @@ def package_requests(released: DataFrame) -> DataFrame:
 
 def replay_backlog(lines: DataFrame, state: DataFrame, size: int = PACKAGE_SIZE) -> DataFrame:
     """Per source: lines, saved offset, lines and objects still to replay, ready packages."""
-    from eventlane.functions.json import line_verdict, parse_json_text
+    from eventlane.operators.lines import classify_lines
 
-    j = with_saved_offsets(lines, state)
+    j = classify_lines(with_saved_offsets(lines, state))
     remaining = F.col("line_no") >= F.col("saved_offset")
-    is_object = line_verdict("value", parse_json_text("value")) == "object"
+    is_object = F.col("verdict") == "object"
     agg = j.groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),
         F.first("saved_offset").alias("saved_offset"),

@@ -59,10 +59,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per package id: records, distinct events, repeats, partitions, arrival span."""
-    recs = records(spark, data_dir)
-    from eventlane.operators.decode import flatten_events
-
-    return A.package_integrity(flatten_events(recs), recs)
+    return A.package_integrity(records(spark, data_dir))
 
 
 def referrer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
