@@ -149,20 +149,31 @@ def write_partitioned_lake(flat_stream: DataFrame, path: str, checkpoint: str, c
 
 
 def write_changelog(agg_stream: DataFrame, path: str, checkpoint: str, interval: str | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Append the updated rows of an aggregating stream, tagged with their batch id."""
+                    available_now: bool = True, mode: str = "update") -> StreamingQuery:
+    """Append the updated rows of an aggregating stream, tagged with their batch id.
+
+    `mode` is "update" (rows changed by the batch) or "complete" (every row,
+    for operators such as session windows that have no update mode).
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-    w = agg_stream.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+    w = agg_stream.writeStream.outputMode(mode).foreachBatch(append).option("checkpointLocation", checkpoint)
     return _trigger(w, interval, available_now).start()
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
-    """The current state of a changelog: for each key, its row from the latest batch."""
+def read_changelog(spark: SparkSession, path: str, keys: list[str], schema=None, complete: bool = False) -> DataFrame:
+    """The current state of a changelog: for each key, its row from the latest batch.
+
+    For a changelog written in complete mode the latest batch alone is the
+    state (keys can disappear, e.g. when session windows merge).
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
     log = reader.parquet(path)
+    if complete:
+        last = log.agg(F.max("_batch_id")).first()[0]
+        return log.where(F.col("_batch_id") == last).drop("_batch_id")
     values = [c for c in log.columns if c not in keys and c != "_batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_row"))
     return latest.select(*keys, "_row.*")

@@ -133,3 +133,50 @@ def test_package_stream_matches_batch(spark, mid_dir):
     batch = P.replay_packages(lines, empty)["released"]
     expected = {(r["source"], r["line_no"]): (r["package_no"], r["event_id"]) for r in as_dicts(batch)}
     assert got == expected
+
+
+def test_event_lines_from_text_files(spark):
+    from eventlane.sources.lines import read_event_lines
+
+    root = tempfile.mkdtemp(prefix="lines-")
+    # Made-up landing file: objects, a blank line, a broken line and a scalar.
+    lines = [f'{{"id": {i}, "type": "view"}}' if i % 7 else ("" if i % 2 else "{broken") for i in range(3000)] + ["42"]
+    with open(f"{root}/export.jsonl", "w") as fh:
+        fh.write("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_event_lines(spark, root)
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == list(enumerate(lines))
+
+
+def test_streaming_enrichment(spark, small_dir):
+    from eventlane.streaming.enrich import publish_enriched
+
+    root = tempfile.mkdtemp(prefix="enrich-")
+    stream = TopicLog.parquet(os.path.join(small_dir, "topic_records.parquet")).read_stream(spark, RAW_TOPIC)
+    schemas = read_table(spark, small_dir, "schema_versions")
+    K.finish(publish_enriched(stream, schemas, TopicLog.parquet(f"{root}/out"), f"{root}/q", f"{root}/k"))
+    from eventlane.plans import topics
+
+    batch = topics.enrich_publish(spark, small_dir)
+    published = spark.read.parquet(f"{root}/out")
+    assert published.count() == batch.count()
+    docs = published.select(F.get_json_object(F.col("value").cast("string"), "$.metadata.correlation_id").alias("c"),
+                            F.get_json_object(F.col("value").cast("string"), "$.package_id").alias("p"))
+    assert docs.where(~F.col("c").eqNullSafe(F.col("p"))).count() == 0
+    quarantined = spark.read.parquet(f"{root}/q").count()
+    raw = read_table(spark, small_dir, "topic_records").where(F.col("topic") == RAW_TOPIC).count()
+    assert quarantined + batch.count() == raw
+
+
+def test_streaming_sessions(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="sess-")
+    flat = flatten_events(TopicLog.parquet(os.path.join(small_dir, "topic_records.parquet")).read_stream(spark, RAW_TOPIC))
+    K.finish(K.write_changelog(ST.session_windows(flat), f"{root}/c", f"{root}/k", mode="complete"))
+    got = K.read_changelog(spark, f"{root}/c", ["customer_id", "session_start"], complete=True)
+    batch = analytics.sessionize(spark, small_dir)
+    assert got.select(F.sum("events")).first()[0] == batch.select(F.sum("events")).first()[0]
