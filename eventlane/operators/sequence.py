@@ -104,3 +104,56 @@ def with_sequence(df: DataFrame, keys, order, name: str = "seq") -> DataFrame:
 def with_previous(df: DataFrame, keys, order, cols, prefix: str = "prev_") -> DataFrame:
     """Add `prefix + c` for each c in cols: its value in the previous row of the same key."""
     return ordered_scan(df, keys, order, previous=cols, prev_prefix=prefix)
+
+
+def _carry_previous(t: DataFrame, previous: list[str], prev_prefix: str) -> DataFrame:
+    """Resolve prev_<c> on a tagged, piece-sorted frame (see ordered_scan)."""
+    in_piece = Window.partitionBy("_piece").orderBy("_rid")
+    carried = F.struct(F.col("_key").alias("k"), *[F.col(c) for c in previous])
+    t = t.withColumn("_lag", F.lag(carried).over(in_piece))
+    pieces = t.groupBy("_piece").agg(
+        F.min_by("_key", "_rid").alias("_first_key"), F.max_by(carried, "_rid").alias("_last_row"))
+    pieces = pieces.withColumn("_pp", F.lag("_last_row").over(Window.orderBy("_piece")))
+    carry = pieces.select(
+        "_piece", "_first_key",
+        F.when(F.col("_pp.k").eqNullSafe(F.col("_first_key")), F.col("_pp")).alias("_carry_row"))
+    t = t.join(F.broadcast(carry), "_piece", "left")
+    first_rows = F.col("_key").eqNullSafe(F.col("_first_key"))
+    prev = F.coalesce(F.col("_lag"), F.when(first_rows, F.col("_carry_row")))
+    same_key = prev["k"].eqNullSafe(F.col("_key")) & prev.isNotNull()
+    for c in previous:
+        t = t.withColumn(prev_prefix + c, F.when(same_key, prev[c]))
+    return t.drop("_lag", "_first_key", "_carry_row")
+
+
+def ordered_segments(df: DataFrame, keys, order, previous, starts, name: str = "segment_no",
+                     prev_prefix: str = "prev_") -> DataFrame:
+    """One sorted pass that cuts each key's rows into segments.
+
+    Adds prev_<c> for c in `previous`, and `name`: the 1-based number of the
+    segment a row belongs to within its key, where `starts(prev_cols)` (a
+    function returning a boolean Column over the frame with prev_<c>) marks
+    the rows that open a segment.  Both carries across partition boundaries
+    use one-row-per-partition tables, as in ordered_scan.
+    """
+    keys, previous = _names(keys), _names(previous)
+    t = ordered_pieces(df, keys, order).withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+    t = _carry_previous(t, previous, prev_prefix)
+    t = t.withColumn("_start", F.when(starts(t), 1).otherwise(0).cast("bigint"))
+    in_piece_key = Window.partitionBy("_piece", "_key").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("_rs", F.sum("_start").over(in_piece_key))
+    pieces = t.groupBy("_piece").agg(
+        F.min_by("_key", "_rid").alias("_first_key"),
+        F.max_by("_key", "_rid").alias("_last_key"),
+        F.max_by("_rs", "_rid").alias("_ls"),
+    )
+    by_last_key = Window.partitionBy("_last_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("_cum", F.sum("_ls").over(by_last_key))
+    pieces = pieces.withColumn("_pp", F.lag(F.struct("_last_key", "_cum")).over(Window.orderBy("_piece")))
+    carry = pieces.select(
+        "_piece", "_first_key",
+        F.when(F.col("_pp._last_key").eqNullSafe(F.col("_first_key")), F.col("_pp._cum")).alias("_carry"))
+    t = t.join(F.broadcast(carry), "_piece", "left")
+    base = F.when(F.col("_key").eqNullSafe(F.col("_first_key")), F.coalesce("_carry", F.lit(0))).otherwise(0)
+    t = t.withColumn(name, F.col("_rs") + base)
+    return t.drop("_rid", "_piece", "_key", "_start", "_rs", "_first_key", "_carry")

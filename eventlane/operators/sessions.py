@@ -1,6 +1,6 @@
 """Sessions: a known customer's events split by more than 30 minutes of inactivity.
 
-Sessions come from one skew-safe ordered scan per customer (see sequence.py):
+Sessions come from one skew-safe sorted pass per customer (see sequence.py):
 each event learns the previous event time of its customer, a gap over the
 limit starts a session, and a running count of starts numbers the sessions.
 The per-session figures are then a plain grouped aggregation, which Spark
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.operators.sequence import ordered_scan
+from eventlane.operators.sequence import ordered_segments
 
 SESSION_GAP_SECONDS = 30 * 60
 EVENT_ORDER = ["event_time", "topic", "partition", "offset"]
@@ -22,14 +22,12 @@ def session_events(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     """Known-customer events with a readable time, tagged with `session_no` (1-based per customer)."""
     f = flat.where(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
     f = f.select("customer_id", "event_time", "topic", "partition", "offset", "type", "product")
-    withprev = ordered_scan(f, "customer_id", EVENT_ORDER, previous=["event_time"])
-    gap_us = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
-    starts = withprev.withColumn(
-        "_start", F.when(F.col("prev_event_time").isNull() | (gap_us > gap_seconds * 1_000_000), 1)
-        .otherwise(0).cast("bigint")
-    )
-    numbered = ordered_scan(starts, "customer_id", EVENT_ORDER, running=["_start"])
-    return numbered.withColumnRenamed("run__start", "session_no").drop("_start")
+
+    def opens_session(t):
+        gap_us = F.unix_micros(t["event_time"]) - F.unix_micros(t["prev_event_time"])
+        return t["prev_event_time"].isNull() | (gap_us > gap_seconds * 1_000_000)
+
+    return ordered_segments(f, "customer_id", EVENT_ORDER, ["event_time"], opens_session, "session_no")
 
 
 def sessions(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
