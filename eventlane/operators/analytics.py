@@ -224,3 +224,30 @@ def category_revenue_daily(flat: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.sum("price_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
         F.count_if(F.col("_pid").isNull()).alias("unknown_products"),
     )
+
+
+# User-agent classes: self-declared automation first, then the shop's own apps, then browsers.
+BOT_AGENT_PATTERN = "(?i)(bot|crawler|spider|monitor|scraper|curl|wget|python-requests|headless)"
+APP_AGENT_PATTERN = "(?i)^shopapp-"
+BROWSER_AGENT_PATTERN = "^Mozilla/"
+
+
+def agent_class(ua: Column) -> Column:
+    return (
+        F.when(ua.isNull() | (F.trim(ua) == ""), "unknown")
+        .when(ua.rlike(BOT_AGENT_PATTERN), "bot")
+        .when(ua.rlike(APP_AGENT_PATTERN), "app")
+        .when(ua.rlike(BROWSER_AGENT_PATTERN), "browser")
+        .otherwise("other")
+    )
+
+
+def bot_traffic_daily(flat: DataFrame) -> DataFrame:
+    """Per event day and user-agent class (bot, app, browser, other, unknown): events,
+    distinct known customers and the class's share of the day's events."""
+    f = flat.where(F.col("event_date").isNotNull()).select("event_date", agent_class(F.col("user_agent")).alias("agent_class"),
+                                                          "customer_id")
+    agg = f.groupBy("event_date", "agent_class").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("customers"))
+    day = Window.partitionBy("event_date")
+    return agg.withColumn("share", F.col("events") / F.sum("events").over(day))

@@ -148,3 +148,8 @@ def product_coview_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: the modelled chance of a purchase from its first events."""
     return _propensity(raw_events(spark, data_dir))
+
+
+def bot_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: events and customers by user-agent class, to separate automated traffic."""
+    return A.bot_traffic_daily(raw_events(spark, data_dir))

@@ -11,16 +11,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a scan at least one partition per core.
+# Bytes of input per task below which spreading a scan is not worth a shuffle.
+SPREAD_BYTES_PER_TASK = 256 * 1024
 
-    A small table written as a single Parquet row group is read by one task,
-    which leaves the CPU-heavy JSON parsing of every row to one core.  Only
-    then is the scan spread round-robin over the cores; a large table has
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_small_scan(df: DataFrame, path: str | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan enough tasks for its parsing work.
+
+    A small table written as one Parquet row group is read by a single task,
+    which leaves the CPU-heavy JSON parsing of every row to one core.  Such a
+    scan is spread round-robin over up to one task per core, one per 256 KB
+    of input, so tiny dimension tables stay in one task.  A large table has
     far more splits than cores and is left as it is, with no extra shuffle.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
+    if path is not None:
+        target = min(target, max(1, _input_bytes(spark, path) // SPREAD_BYTES_PER_TASK))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
@@ -29,4 +43,5 @@ def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataF
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, `<data_dir>/<name>.parquet`, as a batch DataFrame."""
     configure(spark)
-    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    return spread_small_scan(spark.read.parquet(path), path)

@@ -118,7 +118,7 @@ class TopicLog:
             return spark.read.format("kafka").options(**opts).load()
         from eventlane.sources.tables import spread_small_scan
 
-        df = spread_small_scan(spark.read.options(**options).parquet(self.path))
+        df = spread_small_scan(spark.read.options(**options).parquet(self.path), self.path)
         return df.where(F.col("topic").isin(topics)) if topics else df
 
     def read_stream(self, spark: SparkSession, topics=None, **options: str) -> DataFrame:

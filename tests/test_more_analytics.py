@@ -278,3 +278,24 @@ def test_ingest_quality(spark, mid_dir):
     got = {r["arrival_date"]: (r["requests"], r["redelivered"], r["malformed_bodies"], r["non_array_bodies"])
            for r in as_dicts(collector.ingest_quality_daily(spark, mid_dir))}
     assert got == {k: tuple(v) for k, v in per.items()}
+
+
+def test_bot_traffic(spark, mid_dir, flat):
+    def cls(ua):
+        if ua is None or ua.strip() == "":
+            return "unknown"
+        if re.search(r"(?i)(bot|crawler|spider|monitor|scraper|curl|wget|python-requests|headless)", ua):
+            return "bot"
+        if re.match(r"(?i)shopapp-", ua):
+            return "app"
+        return "browser" if ua.startswith("Mozilla/") else "other"
+
+    counts = collections.Counter()
+    days = collections.Counter()
+    for r in _dated(flat):
+        counts[(r["event_date"], cls(r["user_agent"]))] += 1
+        days[r["event_date"]] += 1
+    got = {(r["event_date"], r["agent_class"]): (r["events"], r["share"]) for r in as_dicts(analytics.bot_traffic_daily(spark, mid_dir))}
+    assert {k: v[0] for k, v in got.items()} == dict(counts)
+    for (d, _), (e, share) in got.items():
+        assert abs(share - e / days[d]) < 1e-12
