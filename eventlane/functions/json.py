@@ -1,6 +1,6 @@
 """JSON reading with the semantics of Python's `json` module, on the JVM.
 
-The events were written and judged by Python code, so "is this a JSON object"
+The events were written and validated by Python code, so "is this a JSON object"
 must mean what `json.loads` means: RFC 8259, plus the bare numbers NaN,
 Infinity and -Infinity, plus repeated keys (the last one wins), and nothing
 after the value but white space (space, tab, CR, LF).

@@ -1,4 +1,4 @@
-"""JSON reading must agree with Python's json module, which wrote and judged the events."""
+"""JSON reading must agree with Python's json module, which wrote and validated the events."""
 
 from __future__ import annotations
 
