@@ -39,11 +39,10 @@ def identity_stitching(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
         & F.col("ip").isNotNull() & (F.trim("ip") != "")
         & F.col("user_agent").isNotNull() & (F.trim("user_agent") != "")
     )
-    edges = f.select("customer_id", "ip", "user_agent")
-    edges = edges.dropDuplicates(["customer_id", "ip", "user_agent"])
-    # Devices get a compact id; the text pair identifies them exactly.
-    devices = edges.select("ip", "user_agent").distinct().withColumn("device", F.monotonically_increasing_id())
-    edges = edges.join(devices, ["ip", "user_agent"]).select("customer_id", "device")
+    # A device is the exact (ip, user agent) pair; a 96-bit hash of it keeps the
+    # joins narrow and, unlike a generated row id, is the same on every retry.
+    device = F.struct(F.xxhash64("ip", "user_agent").alias("h1"), F.hash("ip", "user_agent").alias("h2"))
+    edges = f.select("customer_id", device.alias("device")).dropDuplicates(["customer_id", "device"])
     edges = _cut(edges, 0)
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     labels = _cut(labels, 0)
