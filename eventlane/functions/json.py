@@ -217,3 +217,8 @@ def has_key(v, key: str) -> Column:
 def variant_text(v) -> Column:
     """Compact JSON text of a VARIANT."""
     return json_text(v)
+
+
+def trim_space(c) -> Column:
+    """Text without leading and trailing white space (space, tab, CR, LF, form feed, vertical tab)."""
+    return F.regexp_replace(_col(c), "^\\s+|\\s+\\z", "")

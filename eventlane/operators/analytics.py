@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlane.functions.json import trim_space
+
 VIEW, CLICK, PURCHASE = "view", "click", "purchase"
 
 
@@ -120,7 +122,7 @@ def package_integrity(records: DataFrame) -> DataFrame:
 
 
 def referrer_class(ref: Column) -> Column:
-    t = F.trim(ref)
+    t = trim_space(ref)
     low = F.lower(ref)
     return (
         F.when(ref.isNull() | (t == ""), "none")
@@ -206,7 +208,7 @@ def country_daily_activity(flat: DataFrame, accounts: DataFrame) -> DataFrame:
     f = flat.where(F.col("event_date").isNotNull()).select("event_date", "customer_id")
     acc = accounts.select(F.col("customer_id").alias("_acc_id"), "country")
     j = f.join(acc, f["customer_id"] == acc["_acc_id"], "left")
-    code = F.upper(F.trim(F.col("country")))
+    code = F.upper(trim_space(F.col("country")))
     code = F.when(F.col("_acc_id").isNull() | code.isNull() | (code == ""), "unknown").otherwise(code)
     return j.groupBy("event_date", code.alias("country_code")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("customers")
@@ -234,7 +236,7 @@ BROWSER_AGENT_PATTERN = "^Mozilla/"
 
 def agent_class(ua: Column) -> Column:
     return (
-        F.when(ua.isNull() | (F.trim(ua) == ""), "unknown")
+        F.when(ua.isNull() | (trim_space(ua) == ""), "unknown")
         .when(ua.rlike(BOT_AGENT_PATTERN), "bot")
         .when(ua.rlike(APP_AGENT_PATTERN), "app")
         .when(ua.rlike(BROWSER_AGENT_PATTERN), "browser")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlane.functions.json import trim_space
 from eventlane.operators.sequence import with_previous
 from eventlane.session import checkpoint_root
 
@@ -36,8 +37,8 @@ def identity_stitching(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     f = flat.where(
         F.col("customer_id").isNotNull()
-        & F.col("ip").isNotNull() & (F.trim("ip") != "")
-        & F.col("user_agent").isNotNull() & (F.trim("user_agent") != "")
+        & F.col("ip").isNotNull() & (trim_space("ip") != "")
+        & F.col("user_agent").isNotNull() & (trim_space("user_agent") != "")
     )
     # A device is the exact (ip, user agent) pair; a 96-bit hash of it keeps the
     # joins narrow and, unlike a generated row id, is the same on every retry.
