@@ -17,6 +17,8 @@ from eventlane.operators.sequence import with_previous
 from eventlane.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
+# Node tables up to this many rows (about 30 bytes each) are broadcast in each round.
+BROADCAST_NODES = 1_000_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -116,11 +118,18 @@ def product_coview_rank(flat: DataFrame, damping: float = 0.85, tol: float = 1e-
     ranks = _cut(base_nodes.withColumn("rank", F.lit(1.0 / n)), 0)
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     cached = None
+    # The node count is known, so the per-round node tables are broadcast only
+    # when they are provably small; larger graphs use shuffle joins.
+    small = n <= BROADCAST_NODES
+
+    def nodes_side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for round_no in range(1, max_rounds + 1):
-        flow = share.join(ranks.select(F.col("product").alias("src"), "rank"), "src").groupBy(
+        flow = share.join(nodes_side(ranks.select(F.col("product").alias("src"), "rank")), "src").groupBy(
             F.col("dst").alias("product")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("product", "dangling", F.col("rank").alias("_old")).join(flow, "product", "left") \
+        new = ranks.select("product", "dangling", F.col("rank").alias("_old")).join(nodes_side(flow), "product", "left") \
             .select("product", "dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_old")
         new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
