@@ -127,12 +127,15 @@ def replay_packages(lines: DataFrame, state: DataFrame, run_id: str = "replay",
     j = with_saved_offsets(lines, state)
     todo = j.where(~F.col("offset_error") & (F.col("line_no") >= F.col("saved_offset")))
     objects, rejects = split_lines(todo.select("source", "line_no", "value", "saved_offset"))
-    numbered = number_objects(objects, size)
-    counts = numbered.groupBy("source", "package_no").agg(F.count(F.lit(1)).alias("_objects"))
-    numbered = numbered.join(counts, ["source", "package_no"])
+    # A package is full when it lies before the source's last partial one:
+    # per-source object counts (one row per file) say that without another
+    # pass over the numbered rows.
+    per_source = objects.groupBy("source").agg(F.count(F.lit(1)).alias("_source_objects"))
+    numbered = number_objects(objects, size).join(per_source, "source")
+    full = F.col("package_no") < F.floor(F.col("_source_objects") / size)
     pid = derived_uuid(F.lit(run_id), "source", "saved_offset", "package_no")
     stamped = numbered.withColumn("package_id", pid)
-    released = stamped.where(F.col("_objects") == size).select(
+    released = stamped.where(full).select(
         "source",
         "line_no",
         "package_no",
@@ -140,7 +143,7 @@ def replay_packages(lines: DataFrame, state: DataFrame, run_id: str = "replay",
         long_at("parsed", "id").alias("event_id"),
         json_text(stamp_value("parsed", "package_id")).alias("value"),
     )
-    tail = stamped.where(F.col("_objects") < size).select("source", "line_no", "package_no", "value")
+    tail = stamped.where(~full).select("source", "line_no", "package_no", "value")
     old = j.groupBy("source").agg(F.first("saved_offset").alias("old_offset"))
     new = released.groupBy("source").agg((F.max("line_no") + 1).alias("new_offset"))
     offsets = old.join(new, "source", "left").select(

@@ -74,3 +74,19 @@ def get_session(master: str | None = None, app_name: str = "eventlane", **conf:
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
+
+
+def use_object_store(spark: SparkSession, endpoint: str, access_key: str, secret_key: str,
+                     path_style: bool = True, ssl: bool = True) -> SparkSession:
+    """Point s3a:// paths at an S3-compatible store with the caller's endpoint and credentials.
+
+    Nothing is hard-coded: endpoint and keys come from the caller (typically
+    from the deployment's secret store).  Requires the hadoop-aws module.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.s3a.endpoint", endpoint)
+    conf.set("fs.s3a.access.key", access_key)
+    conf.set("fs.s3a.secret.key", secret_key)
+    conf.set("fs.s3a.path.style.access", "true" if path_style else "false")
+    conf.set("fs.s3a.connection.ssl.enabled", "true" if ssl else "false")
+    return spark
