@@ -147,25 +147,45 @@ def referrer_sources(flat: DataFrame) -> DataFrame:
     return f.groupBy("event_date", "ref_class", host.alias("host")).agg(F.count(F.lit(1)).alias("events"))
 
 
+# Buckets per group for top-k: each bucket's own top k are the only candidates.
+TOP_K_BUCKETS = 512
+
+
+def top_k_per_group(df: DataFrame, group: str, item: str, order, k: int,
+                    buckets: int = TOP_K_BUCKETS) -> DataFrame:
+    """Rows ranked 1..k per group, exactly, without one window over a whole group.
+
+    A day can hold millions of distinct user agents; ranking them in one
+    window puts the whole day in one task.  Items are hashed into buckets, the
+    top k of each (group, bucket) are kept (a window over a bounded bucket),
+    and the final ranking runs over at most k * buckets candidates per group.
+    The order must be total (break ties by the item) for the result to be exact.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    cand = df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    final = Window.partitionBy(group).orderBy(*order)
+    ranked = cand.withColumn("rank", F.row_number().over(final).cast("int"))
+    return ranked.where(F.col("rank") <= k).drop("_bucket", "_r")
+
+
 def top_products_daily(flat: DataFrame, k: int = 10) -> DataFrame:
     """Per event day, the k most viewed products (ties: smaller id); rank 1..k."""
     f = flat.where(F.col("event_date").isNotNull() & F.col("product").isNotNull() & _is(VIEW))
     counts = f.groupBy("event_date", "product").agg(F.count(F.lit(1)).alias("views"))
-    w = Window.partitionBy("event_date").orderBy(F.desc("views"), F.asc("product"))
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= k).select("event_date", F.col("rank").cast("int"), "product", "views")
+    ranked = top_k_per_group(counts, "event_date", "product", [F.desc("views"), F.asc("product")], k)
+    return ranked.select("event_date", "rank", "product", "views")
 
 
 def top_user_agents(flat: DataFrame, k: int = 5) -> DataFrame:
     """Per event day, the k user agents with most events and their share of the day."""
     f = flat.where(F.col("event_date").isNotNull() & F.col("user_agent").isNotNull())
     counts = f.groupBy("event_date", "user_agent").agg(F.count(F.lit(1)).alias("events"))
-    day = Window.partitionBy("event_date")
-    w = day.orderBy(F.desc("events"), F.asc("user_agent"))
-    ranked = counts.withColumn("rank", F.row_number().over(w)).withColumn("_day", F.sum("events").over(day))
-    return ranked.where(F.col("rank") <= k).select(
-        "event_date", F.col("rank").cast("int"), "user_agent", "events",
-        (F.col("events") / F.col("_day")).alias("share"),
+    ranked = top_k_per_group(counts, "event_date", "user_agent", [F.desc("events"), F.asc("user_agent")], k)
+    # Day totals as their own (partial) aggregation: one row per day.
+    days = f.groupBy("event_date").agg(F.count(F.lit(1)).alias("_day"))
+    return ranked.join(days, "event_date").select(
+        "event_date", "rank", "user_agent", "events", (F.col("events") / F.col("_day")).alias("share"),
     )
 
 
@@ -251,5 +271,6 @@ def bot_traffic_daily(flat: DataFrame) -> DataFrame:
                                                           "customer_id")
     agg = f.groupBy("event_date", "agent_class").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("customers"))
+    # At most five classes per day, so a window per day is bounded.
     day = Window.partitionBy("event_date")
     return agg.withColumn("share", F.col("events") / F.sum("events").over(day))
