@@ -180,3 +180,31 @@ def test_streaming_sessions(spark, small_dir):
     got = K.read_changelog(spark, f"{root}/c", ["customer_id", "session_start"], complete=True)
     batch = analytics.sessionize(spark, small_dir)
     assert got.select(F.sum("events")).first()[0] == batch.select(F.sum("events")).first()[0]
+
+
+def test_collector_stream_routes_every_element(spark, small_dir):
+    from eventlane.operators.collector import ingest_receipts
+
+    root = tempfile.mkdtemp(prefix="collect-")
+    src = os.path.join(small_dir, "collect_requests.parquet")
+    schema = read_table(spark, small_dir, "collect_requests").schema
+    reqs = spark.readStream.schema(schema).option("pathGlobFilter", "collect_requests.parquet").parquet(small_dir)
+    log = TopicLog.parquet(f"{root}/topics")
+    K.finish(ST.collect_stream(reqs, log, f"{root}/audit", f"{root}/metrics", f"{root}/k"))
+    receipts = ingest_receipts(spark.read.parquet(src)).agg(F.sum("valid_count"), F.sum("invalid_count")).first()
+    assert log.read(spark, RAW_TOPIC).count() == receipts[0]
+    assert log.read(spark, "web.clickstream.invalid.events").count() == receipts[1]
+    assert spark.read.parquet(f"{root}/audit").count() == receipts[0] + receipts[1]
+    raw = log.read(spark, RAW_TOPIC).select(F.col("value").cast("string").alias("v"))
+    assert raw.where(F.get_json_object("v", "$.id").isNotNull()).count() == 0
+
+
+def test_stream_sql_matches_batch(spark, small_dir):
+    from eventlane.plans.streams import STREAM_SQL_EXAMPLE
+
+    got = {(r["window_start"], r["country"]): r["events"] for r in as_dicts(streams.stream_sql(spark, small_dir))}
+    for name in ("accounts", "products"):
+        read_table(spark, small_dir, name).createOrReplaceTempView(name)
+    analytics.raw_events(spark, small_dir).createOrReplaceTempView("events")
+    batch = {(r["window_start"], r["country"]): r["events"] for r in as_dicts(spark.sql(STREAM_SQL_EXAMPLE))}
+    assert got == batch
