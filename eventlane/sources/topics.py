@@ -11,7 +11,6 @@ every operator takes a DataFrame with these columns whatever the storage:
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,11 +96,12 @@ class TopicLog:
     def parquet(cls, path: str) -> "TopicLog":
         return cls("parquet", path, {})
 
-    def _file_location(self) -> tuple[str, dict]:
+    def _file_location(self, spark: SparkSession) -> tuple[str, dict]:
         """A streaming file source needs a folder; a single file is read via a glob filter."""
         path = self.path.rstrip("/")
-        if path.endswith(".parquet") and os.path.isfile(path):
-            return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
+        if _is_file(spark, path):
+            parent, _, name = path.rpartition("/")
+            return parent, {"pathGlobFilter": name}
         return path, {}
 
     def read(self, spark: SparkSession, topics=None, **options: str) -> DataFrame:
@@ -133,7 +133,7 @@ class TopicLog:
             if topics:
                 opts["subscribe"] = ",".join(topics)
             return spark.readStream.format("kafka").options(**opts).load()
-        folder, extra = self._file_location()
+        folder, extra = self._file_location(spark)
         extra.update(options)
         df = spark.readStream.schema(TOPIC_SCHEMA).options(**extra).parquet(folder)
         return df.where(F.col("topic").isin(topics)) if topics else df
@@ -184,6 +184,14 @@ def _optional(df: DataFrame, name: str) -> list[str]:
     return [name] if name in df.columns else []
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when the path names one file (on any Hadoop file system, object stores included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
