@@ -140,8 +140,16 @@ def ordered_segments(df: DataFrame, keys, order, previous, starts, name: str = "
     t = ordered_pieces(df, keys, order).withColumn("_key", F.struct(*[F.col(k) for k in keys]))
     t = _carry_previous(t, previous, prev_prefix)
     t = t.withColumn("_start", F.when(starts(t), 1).otherwise(0).cast("bigint"))
-    in_piece_key = Window.partitionBy("_piece", "_key").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-    t = t.withColumn("_rs", F.sum("_start").over(in_piece_key))
+    # Running count of starts per key inside a piece, with the same window
+    # (and so the same sort) as the previous-row step: the running count over
+    # the whole piece minus its value just before the key's run began.
+    in_piece = Window.partitionBy("_piece").orderBy("_rid")
+    upto = in_piece.rowsBetween(Window.unboundedPreceding, 0)
+    run_sum = F.sum("_start").over(upto)
+    t = t.withColumn("_R", run_sum)
+    first_of_run = ~F.coalesce(F.lag("_key").over(in_piece).eqNullSafe(F.col("_key")), F.lit(False))
+    t = t.withColumn("_B", F.last(F.when(first_of_run, F.col("_R") - F.col("_start")), ignorenulls=True).over(upto))
+    t = t.withColumn("_rs", F.col("_R") - F.col("_B"))
     pieces = t.groupBy("_piece").agg(
         F.min_by("_key", "_rid").alias("_first_key"),
         F.max_by("_key", "_rid").alias("_last_key"),
@@ -156,4 +164,4 @@ def ordered_segments(df: DataFrame, keys, order, previous, starts, name: str = "
     t = t.join(F.broadcast(carry), "_piece", "left")
     base = F.when(F.col("_key").eqNullSafe(F.col("_first_key")), F.coalesce("_carry", F.lit(0))).otherwise(0)
     t = t.withColumn(name, F.col("_rs") + base)
-    return t.drop("_rid", "_piece", "_key", "_start", "_rs", "_first_key", "_carry")
+    return t.drop("_rid", "_piece", "_key", "_start", "_rs", "_R", "_B", "_first_key", "_carry")
