@@ -274,3 +274,16 @@ def bot_traffic_daily(flat: DataFrame) -> DataFrame:
     # At most five classes per day, so a window per day is bounded.
     day = Window.partitionBy("event_date")
     return agg.withColumn("share", F.col("events") / F.sum("events").over(day))
+
+
+def package_latency(flat: DataFrame) -> DataFrame:
+    """Per package id: events, earliest event time, last broker arrival and the latency
+    between them in seconds (null when no event of the package has a readable time)."""
+    f = flat.where(F.col("package_id").isNotNull())
+    agg = f.groupBy("package_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("broker_time").alias("last_arrival"),
+    )
+    latency = (F.unix_micros("last_arrival") - F.unix_micros("first_event_time")) / 1_000_000
+    return agg.withColumn("latency_seconds", latency)

@@ -153,3 +153,8 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: events and customers by user-agent class, to separate automated traffic."""
     return A.bot_traffic_daily(raw_events(spark, data_dir))
+
+
+def package_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per package id: time from its earliest event to its last arrival on the raw topic."""
+    return A.package_latency(raw_events(spark, data_dir))

@@ -299,3 +299,21 @@ def test_bot_traffic(spark, mid_dir, flat):
     assert {k: v[0] for k, v in got.items()} == dict(counts)
     for (d, _), (e, share) in got.items():
         assert abs(share - e / days[d]) < 1e-12
+
+
+def test_package_latency(spark, mid_dir, flat):
+    per = collections.defaultdict(list)
+    for r in flat:
+        if r["package_id"] is not None:
+            per[r["package_id"]].append(r)
+    got = {r["package_id"]: r for r in as_dicts(analytics.package_latency(spark, mid_dir))}
+    assert set(got) == set(per)
+    for p, rows in per.items():
+        times = [r["event_time"] for r in rows if r["event_time"] is not None]
+        last = max(r["broker_time"] for r in rows).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        g = got[p]
+        assert g["events"] == len(rows)
+        if times:
+            assert abs(g["latency_seconds"] - (last - min(times)).total_seconds()) < 1e-6
+        else:
+            assert g["latency_seconds"] is None
