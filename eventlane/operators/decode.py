@@ -13,16 +13,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.functions.json import (
-    at,
-    compute_once,
-    is_object,
-    is_object_at,
-    long_at,
-    parse_json_text,
-    string_at,
-    with_parsed_json,
-)
+from eventlane.functions.json import compute_once, is_object, is_object_at, long_at, string_at, with_parsed_json
 from eventlane.functions.time import parse_event_time
 from eventlane.sources.topics import RAW_TOPIC, as_text, header_int
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.functions.ids import derived_uuid
-from eventlane.functions.json import json_text, long_at, object_keys_count
+from eventlane.functions.json import json_text, long_at
 from eventlane.operators.lines import split_lines, with_saved_offsets
 from eventlane.operators.sequence import with_sequence
 
