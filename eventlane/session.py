@@ -10,9 +10,11 @@ measured size at run time.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,29 +35,37 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job scratch data.
+    """The shared folder for checkpoints and job scratch data: `spark.checkpoint.dir`.
 
-    On a cluster this is `spark.checkpoint.dir`, which must name shared storage.
-    Only when it is unset (a local session) is a fresh local folder created.
+    On a cluster it must name storage that the driver and all executors share.  Only a local
+    session without the setting gets a new local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventlane-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
-    import uuid
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
 
-    root = checkpoint_root(spark)
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute a DataFrame once, into Parquet under the checkpoint root, and read it back.
+
+    Everything that reads the result sees the same rows, and a lost executor costs a re-read
+    instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def get_session(master: str | None = None, app_name: str = "eventlane", **conf: str) -> SparkSession:
