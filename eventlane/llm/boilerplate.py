@@ -51,13 +51,11 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, most: float = 0.5)
         .select("doc_id", "source", "line_no", key.alias("line"), F.length("line").alias("n"))
     lines = materialize(lines, "lines")
     spread = materialize(spread_lines(lines, min_sites), "spread")
-    found = lines.join(spread, "line").groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("line_no")).alias("gone"))
-    cleaned = docs.join(found.withColumnRenamed("gone", "_gone"), "doc_id", "left")
-    parts = F.split("text", "\n")
-    gone = F.coalesce("_gone", F.array().cast("array<int>"))
-    lost = F.aggregate(gone, F.lit(0), lambda n, k: n + F.length(F.get(parts, k)))
-    go = (F.size(gone) > 0) & (lost <= most * F.length("text"))
+    found = lines.join(spread, "line").select("doc_id", "line_no", "n").distinct().groupBy("doc_id").agg(
+        F.collect_list("line_no").alias("_gone"), F.sum("n").alias("_lost"))
+    cleaned = docs.join(found, "doc_id", "left")
+    parts, gone = F.split("text", "\n"), F.col("_gone")
+    go = F.coalesce(F.col("_lost") <= most * F.length("text"), F.lit(False))
     kept = F.array_join(F.filter(parts, lambda _, k: ~F.array_contains(gone, k)), "\n")
     return cleaned.select(
         *[F.when(go, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],

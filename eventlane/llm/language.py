@@ -10,9 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.llm.sampling import chance
 from eventlane.llm.words import chunks
 
 ORDERS = (1, 2, 3)
@@ -48,12 +49,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(docs: DataFrame, per_language: int = 2000) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities per bucket, from docs with text and lang.
 
-    Learns from at most `per_language` documents of each language, chosen by a hash of the doc_id.
+    Learns from about `per_language` documents of each language, chosen by a hash of the doc_id.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language)
-    sample = known.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id")
+    share = known.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
+    sample = known.join(share, "lang").where(chance("doc_id") < F.col("share"))
     counts = sample.select("lang", "text").mapInArrow(_counted, "lang string, bucket bigint, n bigint")
     rows = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(rows.lang.unique())

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.llm.sampling import bounded_sample
 from eventlane.llm.words import PUNCTUATION, word_hashes
 
 PATH_SIZE, WORD_SIZE, MEASURES, HIDDEN = 96, 24, 7, 16
@@ -243,9 +244,9 @@ def train(pages: list[str], rounds: int = 10, variants: int = 4, seed: int = 5)
 
 
 def learn_pages(pages: DataFrame, most: int = 120) -> list[np.ndarray] | None:
-    """Train on at most `most` pages of under 100,000 characters, taken by a hash of the url and page_id."""
-    rows = pages.where(F.length("html") < 100000).orderBy(F.xxhash64("url", "page_id"), "page_id").limit(most)
-    return train([r.html for r in rows.select("html").collect()])
+    """Train on at most `most` pages of under 100,000 characters, taken by a hash of url and page_id."""
+    rows = bounded_sample(pages.where(F.length("html") < 100000), most, "url", "page_id")
+    return train(sorted(r.html for r in rows.select("html").collect()))
 
 
 def extract_text(pages: DataFrame, weights: list[np.ndarray] | None) -> DataFrame:

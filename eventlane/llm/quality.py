@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.llm.sampling import bounded_sample
 from eventlane.llm.words import EXACT, SPACE, chunks, mix, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -144,7 +145,7 @@ def judge_quality(counts: DataFrame, labels: DataFrame, most_labels: int = 20000
     words in repeated windows; such texts are never kept.  Without usable labels only that test holds.
     """
     known = counts.join(labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels).toPandas()
+    sample = bounded_sample(known, most_labels, "doc_id").toPandas().sort_values("doc_id", ignore_index=True)
     rules = learn_rules(_rates(sample), (sample.quality == 0).to_numpy()) if len(sample) else []
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counts.withColumn("base_failed", failed).withColumn("rule", rule_number(rules))

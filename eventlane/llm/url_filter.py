@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlane.llm.sampling import bounded_sample
+
 ORDER = 5
 # Name parts of hosts that carry gambling, adult, pill, advertising and spam pages.
 REJECTED_NAMES = ("casino", "poker", "bets", "jackpot", "lottery", "slots", "adult", "porn", "xxx", "escort",
@@ -40,7 +42,7 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
 
 def _codes(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of all URLs, each after ORDER zeros; and where each URL's characters are."""
-    texts = [u.lower().encode("ascii", "replace")[:] + b"\x01" for u in urls]
+    texts = [u.lower().encode("ascii", "replace") + b"\x01" for u in urls]
     data = np.frombuffer(b"".join(b"\0" * ORDER + t for t in texts), np.uint8).astype(np.int64)
     data[(data >= 48) & (data <= 57)] = 48  # numbers in a path are all alike
     return data, np.flatnonzero(data)
@@ -91,17 +93,16 @@ def ratios(models: tuple, urls: list[str]) -> np.ndarray:
 def fit(labelled: DataFrame, most: int = 20000, false_rejections: float = 0.002) -> tuple[tuple, float] | None:
     """Models and limit from labelled URLs: url, rejected.  None if either class is missing.
 
-    Learns from at most `most` URLs a class, taken by hash.  A fifth of them sets the limit, at
+    Learns from at most `most` URLs a class, taken by hash.  A fifth of the accepted ones sets the limit, at
     which at most a share of `false_rejections` of the accepted URLs would be rejected.
     """
-    rank = F.row_number().over(Window.partitionBy("rejected").orderBy(F.xxhash64("url"), "url"))
-    rows = labelled.where(F.col("url").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= most).toPandas()
-    kept_out = rows["rank"] % 5 == 0
-    good, bad = rows[~kept_out & ~rows.rejected].url.tolist(), rows[~kept_out & rows.rejected].url.tolist()
+    good, bad = (sorted(r.url for r in bounded_sample(
+        labelled.where("url IS NOT NULL").where(F.col("rejected") == x).select("url"), most, "url").collect())
+        for x in (False, True))
     if not good or not bad:
         return None
-    models = train(good), train(bad)
-    held = rows[kept_out & ~rows.rejected].url.tolist() or good
+    held = good[::5]
+    models = train([u for k, u in enumerate(good) if k % 5] or good), train(bad)
     return models, max(0.0, float(np.quantile(ratios(models, held), 1 - false_rejections)))
 
 
