@@ -34,7 +34,7 @@ JSON_WHITESPACE_CLASS = "[ \\t\\r\\n]"
 # value can stand: after the start, '[', ',' or ':' (and white space), and before
 # white space, ',', ']', '}' or the end.
 _STRING_OR_NONFINITE = (
-    '("(?:[^"\\\\]|\\\\.)*")'
+    '("(?:[^"\\\\]++|\\\\.)*+")'
     "|((?:^|[\\[,:])[ \\t\\r\\n]*)(-?Infinity|NaN)(?=[ \\t\\r\\n,\\]}]|$)"
 )
 _MARK = "\u0001"

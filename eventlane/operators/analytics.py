@@ -133,9 +133,7 @@ def referrer_class(ref: Column) -> Column:
 
 
 def referrer_host(ref: Column) -> Column:
-    after = F.substring_index(ref, "://", -1)
-    host = F.regexp_extract(after, "^([^/?#:]*)", 1)
-    return F.lower(host)
+    return F.lower(F.regexp_extract(ref, "(?i)^https?://([^/?#:]*)", 1))
 
 
 def referrer_sources(flat: DataFrame) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlane.functions.json import trim_space
+from eventlane.operators.components import connected_components
 from eventlane.operators.sequence import with_previous
-from eventlane.session import checkpoint_root
+from eventlane.session import checkpoint_root, materialize
 
 CHECKPOINT_EVERY = 4
-# Node tables up to this many rows (about 30 bytes each) are broadcast in each round.
-BROADCAST_NODES = 1_000_000
 
 
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
@@ -28,14 +27,13 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def identity_stitching(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_stitching(flat: DataFrame) -> DataFrame:
     """Link customers sharing a device (same ip and user agent) into identities.
 
-    Min-label propagation on the bipartite customer-device graph: each device
-    takes the smallest label of its customers, each customer the smallest label
-    of its devices, until nothing changes.  Edges are de-duplicated first, so a
-    busy device or customer weighs one row per distinct partner, and the
-    per-node minimum is a partial aggregation.
+    Each customer is linked with the smallest customer of each of its devices;
+    the connected components of these links are the identities, through any
+    number of links.  Edges are de-duplicated first, so a busy device or
+    customer weighs one row per distinct partner.
     """
     f = flat.where(
         F.col("customer_id").isNotNull()
@@ -46,22 +44,12 @@ def identity_stitching(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
     # joins narrow and, unlike a generated row id, is the same on every retry.
     device = F.struct(F.xxhash64("ip", "user_agent").alias("h1"), F.hash("ip", "user_agent").alias("h2"))
     edges = f.select("customer_id", device.alias("device")).dropDuplicates(["customer_id", "device"])
-    edges = _cut(edges, 0)
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = _cut(labels, 0)
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        dev = edges.join(labels, "customer_id").groupBy("device").agg(F.min("label").alias("dlabel"))
-        new = edges.join(dev, "device").groupBy("customer_id").agg(F.min("dlabel").alias("label"))
-        new = new.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-        new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.agg(F.count_if(F.col("label") != F.col("_old"))).first()[0]
-        if cached is not None:
-            cached.unpersist()
-        cached = new if round_no % CHECKPOINT_EVERY else None
-        labels = new.drop("_old")
-        if changed == 0:
-            break
+    edges = materialize(edges, "devices")
+    lowest = edges.groupBy("device").agg(F.min("customer_id").alias("low"))
+    linked = connected_components(edges.join(lowest, "device").select("customer_id", "low"), "customer_id", "low")
+    labels = edges.select("customer_id").distinct().join(
+        linked.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("label"))
     cust = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_customers"))
     devs = edges.join(labels, "customer_id").groupBy("label").agg(
         F.count_distinct("device").alias("identity_devices")
@@ -118,18 +106,11 @@ def product_coview_rank(flat: DataFrame, damping: float = 0.85, tol: float = 1e-
     ranks = _cut(base_nodes.withColumn("rank", F.lit(1.0 / n)), 0)
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     cached = None
-    # The node count is known, so the per-round node tables are broadcast only
-    # when they are provably small; larger graphs use shuffle joins.
-    small = n <= BROADCAST_NODES
-
-    def nodes_side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     for round_no in range(1, max_rounds + 1):
-        flow = share.join(nodes_side(ranks.select(F.col("product").alias("src"), "rank")), "src").groupBy(
+        flow = share.join(ranks.select(F.col("product").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("product")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("product", "dangling", F.col("rank").alias("_old")).join(nodes_side(flow), "product", "left") \
+        new = ranks.select("product", "dangling", F.col("rank").alias("_old")).join(flow, "product", "left") \
             .select("product", "dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"), "_old")
         new = _cut(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.cache()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
@@ -141,4 +122,6 @@ def product_coview_rank(flat: DataFrame, damping: float = 0.85, tol: float = 1e-
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {stats['delta']} after {max_rounds} rounds")
     return nodes.join(ranks.select("product", "rank"), "product").select("product", "rank", "in_weight", "out_weight")

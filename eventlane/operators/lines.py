@@ -74,11 +74,11 @@ def saved_offsets(state: DataFrame) -> DataFrame:
     means that number; anything else is an error (saved_offset null).
     """
     t = F.regexp_replace(F.col("state_text"), "^\\s+|\\s+\\z", "")
-    ok_number = t.rlike("^\\+?[0-9]{1,18}\\z")
+    ok_number = t.rlike("^\\+?[0-9]+\\z")
     empty = F.col("state_text").isNull() | (t == "")
     return state.select(
         "source",
-        F.when(empty, F.lit(0).cast("bigint")).when(ok_number, t.cast("bigint")).alias("saved_offset"),
+        F.when(empty, F.lit(0).cast("bigint")).when(ok_number, F.coalesce(t.try_cast("bigint"), F.lit((1 << 63) - 1))).alias("saved_offset"),
         (~empty & ~ok_number).alias("offset_error"),
         F.col("state_text"),
     )

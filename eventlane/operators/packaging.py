@@ -5,28 +5,35 @@ JSON objects in line order, stamps each with the current package id and posts
 a package as soon as it holds 987 objects, then saves the offset after that
 package's last line.  A last, partial package is held back.
 
-Here the ordinal of an object within its file comes from a globally sorted,
-range-partitioned numbering (`with_sequence`), so one huge file is numbered by
-many tasks; everything after that is per-row arithmetic or small aggregates.
+Here objects are counted per range of lines; the sums over a file's earlier ranges
+number the first object of each range, and a window numbers the others.  So one
+huge file is numbered by many tasks; the rest is per-row arithmetic or small aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlane.functions.ids import derived_uuid
 from eventlane.functions.json import json_text, long_at
 from eventlane.operators.lines import split_lines, with_saved_offsets
-from eventlane.operators.sequence import with_sequence
 
 # Objects per package, as the replayer posts them.
 PACKAGE_SIZE = 987
+# Lines of a file that are numbered together.
+RANGE_LINES = 1 << 16
 
 
 def number_objects(objects: DataFrame, size: int = PACKAGE_SIZE) -> DataFrame:
     """Add ordinal `n`, `package_no` and `pos_in_package` per source, in line order."""
-    n = with_sequence(objects, "source", "line_no", "n")
+    ranged = objects.withColumn("_range", F.floor(F.col("line_no") / RANGE_LINES))
+    earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("source", "_range").count() \
+        .select("source", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("source", "_range").orderBy("line_no"))
+    n = ranged.withColumn("_place", place).join(before, ["source", "_range"]) \
+        .withColumn("n", F.col("_before") + F.col("_place") - 1).drop("_range", "_before", "_place")
     return n.withColumn("package_no", F.floor(F.col("n") / size).cast("bigint")).withColumn(
         "pos_in_package", (F.col("n") % size).cast("int")
     )

@@ -25,7 +25,7 @@ FEATURES = ["f_views", "f_clicks", "f_carts", "f_searches", "f_products", "f_eve
 
 
 def session_features(flat: DataFrame, first_events: int = FIRST_EVENTS) -> DataFrame:
-    """One row per session: customer_id, session_no, session_start, features, label."""
+    """One row per session without a purchase in its first events: customer_id, session_no, session_start, features, label."""
     ev = session_events(flat).withColumn("_one", F.lit(1).cast("bigint"))
     ev = ordered_scan(ev, ["customer_id", "session_no"], EVENT_ORDER, running=["_one"]).withColumnRenamed(
         "run__one", "pos")
@@ -34,6 +34,7 @@ def session_features(flat: DataFrame, first_events: int = FIRST_EVENTS) -> DataF
     agg = ev.groupBy("customer_id", "session_no").agg(
         F.min("event_time").alias("session_start"),
         F.max(F.coalesce(t == "purchase", F.lit(False))).cast("double").alias("label"),
+        F.count_if(early & (t == "purchase")).alias("_bought"),
         F.count_if(early & (t == "view")).cast("double").alias("f_views"),
         F.count_if(early & (t == "click")).cast("double").alias("f_clicks"),
         F.count_if(early & (t == "add_to_cart")).cast("double").alias("f_carts"),
@@ -43,6 +44,8 @@ def session_features(flat: DataFrame, first_events: int = FIRST_EVENTS) -> DataF
     )
     searches = ev.where(early).groupBy("customer_id", "session_no").agg(
         F.count_if(F.col("type").isin("view", "search") & F.col("product").isNull()).cast("double").alias("f_searches"))
+    # A purchase among the first events is known when the score is made, so such sessions are left out.
+    agg = agg.where("_bought = 0")
     out = agg.join(searches, ["customer_id", "session_no"], "left")
     return out.select(
         "customer_id", "session_no", "session_start", "label",

@@ -12,8 +12,8 @@ carry-in for a piece (the previous row, the running sum so far) comes from a
 table with one row per piece, which is bounded by the partition count and is
 broadcast.  No table grows with the rows of a key.
 
-The sort key must be a total order (break ties with unique columns) so that a
-recomputed partition gets the same row ids after an executor loss.
+The sort key must be a total order (break ties with unique columns), so that the
+result does not depend on how the rows arrive.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlane.session import materialize
+
 
 def _names(cols) -> list[str]:
     if cols is None:
@@ -29,11 +31,15 @@ def _names(cols) -> list[str]:
 
 
 def ordered_pieces(df: DataFrame, keys, order) -> DataFrame:
-    """Sort by keys+order and tag rows with `_rid` (increasing in sort order) and `_piece`."""
+    """Sort by keys+order and tag rows with `_rid` (increasing in sort order) and `_piece`.
+
+    The tagged rows are written once and read back: rows and per-piece tables must agree on the
+    piece numbers, and two evaluations of a sort need not cut the data at the same places.
+    """
     keys, order = _names(keys), _names(order)
     s = df.orderBy(*[F.col(c).asc_nulls_first() for c in keys + order])
     s = s.withColumn("_rid", F.monotonically_increasing_id())
-    return s.withColumn("_piece", F.shiftright("_rid", 33))
+    return materialize(s.withColumn("_piece", F.shiftright("_rid", 33)), "ordered")
 
 
 def ordered_scan(df: DataFrame, keys, order, previous=None, running=None, prev_prefix: str = "prev_",
@@ -95,12 +101,6 @@ def ordered_scan(df: DataFrame, keys, order, previous=None, running=None, prev_p
     return t.drop(*[c for c in drop if c in t.columns])
 
 
-def with_sequence(df: DataFrame, keys, order, name: str = "seq") -> DataFrame:
-    """Add `name`: the 0-based position of each row within its key, in `order`."""
-    t = ordered_scan(df.withColumn("_one", F.lit(1).cast("bigint")), keys, order, running=["_one"])
-    return t.withColumn(name, F.col("run__one") - 1).drop("_one", "run__one")
-
-
 def with_previous(df: DataFrame, keys, order, cols, prefix: str = "prev_") -> DataFrame:
     """Add `prefix + c` for each c in cols: its value in the previous row of the same key."""
     return ordered_scan(df, keys, order, previous=cols, prev_prefix=prefix)

@@ -70,7 +70,7 @@ def header_text(name: str, headers="headers") -> Column:
 def header_int(name: str, headers="headers") -> Column:
     """First header with the given key, read as decimal text; null if absent or not an integer."""
     t = F.trim(header_text(name, headers))
-    return F.when(t.rlike("^[+-]?[0-9]{1,9}\\z"), t.cast("int"))
+    return F.when(t.rlike("^[+-]?[0-9]+\\z"), t.try_cast("int"))
 
 
 @dataclass(frozen=True)
@@ -97,12 +97,15 @@ class TopicLog:
         return cls("parquet", path, {})
 
     def _file_location(self, spark: SparkSession) -> tuple[str, dict]:
-        """A streaming file source needs a folder; a single file is read via a glob filter."""
-        path = self.path.rstrip("/")
+        """A streaming file source needs a folder; a single file is read via a glob filter.
+
+        The folder's last letter is written as a pattern.  A restarted stream lists the files of its
+        last batch again, and only for a pattern may these lie outside the folder it reads now.
+        """
+        path, extra = self.path.rstrip("/"), {}
         if _is_file(spark, path):
-            parent, _, name = path.rpartition("/")
-            return parent, {"pathGlobFilter": name}
-        return path, {}
+            path, _, extra["pathGlobFilter"] = path.rpartition("/")
+        return f"{path[:-1]}[{path[-1]}]", extra
 
     def read(self, spark: SparkSession, topics=None, **options: str) -> DataFrame:
         """All records of the named topics (all topics when None), as a batch."""
@@ -116,9 +119,7 @@ class TopicLog:
             if topics:
                 opts["subscribe"] = ",".join(topics)
             return spark.read.format("kafka").options(**opts).load()
-        from eventlane.sources.tables import spread_small_scan
-
-        df = spread_small_scan(spark.read.options(**options).parquet(self.path), self.path)
+        df = spark.read.options(**options).parquet(self.path)
         return df.where(F.col("topic").isin(topics)) if topics else df
 
     def read_stream(self, spark: SparkSession, topics=None, **options: str) -> DataFrame:
