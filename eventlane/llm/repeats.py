@@ -16,6 +16,7 @@ Equal strings have equal triggers, so nothing is missed.  Contents are compared
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from eventlane.session import materialize
 LENGTH, TRIGGER = 100, 24
 STEPS = LENGTH - TRIGGER + 1
 PIECE = 1 << 19
+# Up to so many phrases around one trigger are compared in one task.
+TOGETHER = 1000
 
 
 def _phrases(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -81,33 +84,88 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))
         again[order] = (own[first] != own) | (start[order][first] != start[order])
         trigger = np.where(again, mix(trigger + start.astype(np.uint64) * np.uint64(977) + content), trigger)
+        # Start, number of strings and `again` share a number: these rows are most of what is shuffled.
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(start), pa.array(n.astype(np.int32)), pa.array(trigger.view(np.int64)),
-             pa.array(content.view(np.int64)), pa.array(again)], ["doc_id", "start", "n", "trigger", "content", "again"])
+            [ids, pa.array(start << 8 | n << 1 | again), pa.array(trigger.view(np.int64)),
+             pa.array(content.view(np.int64))], ["doc_id", "place", "trigger", "content"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every string of the given phrases."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, for joins."""
     for part, texts in chunks(batches):
-        ids, at, doc, key = part.column("doc_id"), [], [], []
-        for k, (text, phrases) in enumerate(zip(texts, part.column("phrases").to_pylist())):
-            data = np.frombuffer(text, np.uint8)
-            for p in phrases:
-                piece = data[p["start"] : p["start"] + p["n"] + LENGTH - 1]
-                spots = np.arange(p["n"])
-                key.append(mix(span_hashes(prefix_hashes(piece), spots, spots + LENGTH)))
-                at.append(spots + p["start"])
-                doc.append(np.full(p["n"], k))
-        if key:
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array([zlib.compress(t, 1) for t in texts], pa.binary())], ["doc_id", "text"])
+
+
+def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the given phrases."""
+    for part, texts in chunks(batches):
+        rows = []
+        for doc_id, packed, phrases in zip(part.column("doc_id").to_pylist(), texts, part.column("phrases").to_pylist()):
+            text = zlib.decompress(packed)
+            rows += [(doc_id, p["start"], p["trigger"], p["many"], text[p["start"] : p["start"] + p["n"] + LENGTH - 1])
+                     for p in phrases]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
+            ["doc_id", "start", "trigger", "many", "bytes"])
+
+
+def _strings(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and hash of every string in the phrases of a batch."""
+    texts = part.column("bytes").to_pylist()
+    n = np.array([len(t) - LENGTH + 1 for t in texts])
+    row = np.repeat(np.arange(len(n)), n)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    keys = []
+    for at in range(0, len(texts), 2000):
+        own = texts[at : at + 2000]
+        first = np.cumsum([0, *map(len, own)])[:-1]
+        spots = np.repeat(first, n[at : at + 2000]) + step[(row >= at) & (row < at + 2000)]
+        keys.append(mix(span_hashes(prefix_hashes(np.frombuffer(b"".join(own), np.uint8)), spots, spots + LENGTH)))
+    return row, step + part.column("start").to_numpy()[row], np.concatenate(keys)
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches:
+        if part.num_rows:
+            row, start, key = _strings(part)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(np.concatenate(doc))), pa.array(np.concatenate(at)),
-                 pa.array(np.concatenate(key).view(np.int64))], ["doc_id", "start", "string"])
+                [part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(key.view(np.int64))],
+                ["doc_id", "start", "string"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorts the strings of phrases that come in order of trigger; returns those that also start earlier."""
+    def settle(rows: pa.Table) -> pa.RecordBatch:
+        row, start, key = _strings(rows)
+        doc = rows.column("doc_id").fill_null(-(1 << 63)).to_numpy()[row]
+        order = np.lexsort((start, doc, key))
+        new = np.append(True, key[order][1:] != key[order][:-1])
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        again = order[(doc[first] != doc[order]) | (start[first] != start[order])]
+        return pa.RecordBatch.from_arrays(
+            [rows.column("doc_id").take(pa.array(row[again])).combine_chunks(), pa.array(start[again])], ["doc_id", "start"])
+
+    waiting = None
+    for part in batches:
+        rows = pa.Table.from_batches([part])
+        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+        if not rows.num_rows:
+            continue
+        trigger = rows.column("trigger").to_numpy()
+        last = int(np.flatnonzero(trigger != trigger[-1])[-1]) + 1 if (trigger != trigger[-1]).any() else 0
+        if last:
+            yield settle(rows.slice(0, last))
+        waiting = rows.slice(last)
+    if waiting is not None and waiting.num_rows:
+        yield settle(waiting)
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
     for part, texts in chunks(batches):
         rows = []
-        for text, spans in zip(texts, part.column("spans").to_pylist()):
+        for packed, spans in zip(texts, part.column("spans").to_pylist()):
+            text = zlib.decompress(packed)
             kept, at, removed, runs = [], 0, 0, 0
             last = -1
             for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
@@ -133,21 +191,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     spot = F.struct("doc_id", "start")
     phrases = docs.select("doc_id", "text").mapInArrow(
-        _parsed, "doc_id bigint, start bigint, n int, trigger bigint, content bigint, again boolean")
+        _parsed, "doc_id bigint, place bigint, trigger bigint, content bigint").repartition("trigger")
+    phrases = phrases.select("doc_id", "trigger", "content", F.shiftright("place", 8).alias("start"),
+                             F.expr("cast(shiftright(place, 1) & 127 as int)").alias("n"), F.expr("place & 1 = 1").alias("again"))
     phrase, trigger = Window.partitionBy("trigger", "content"), Window.partitionBy("trigger")
-    sorted_ = phrases.withColumn("again", F.col("again") | (F.min(spot).over(phrase) < spot)) \
-        .withColumn("shared", F.min("content").over(trigger) != F.max("content").over(trigger))
-    sorted_ = materialize(sorted_.where("again OR shared").select("doc_id", "start", "n", "again"), "phrases")
-    border = sorted_.where("NOT again").distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("phrases"))
-    texts = docs.select("doc_id", "text").alias("d").join(
+    phrases = phrases.withColumn("again", F.col("again") | (F.min(spot).over(phrase) < spot)) \
+        .withColumn("shared", F.min("content").over(trigger) != F.max("content").over(trigger)) \
+        .withColumn("many", F.count("*").over(trigger) > TOGETHER)
+    phrases = materialize(
+        phrases.where("again OR shared").select("doc_id", "start", "n", "again", "trigger", "many"), "phrases")
+
+    border = phrases.where("NOT again").select("doc_id", F.struct("start", "n", "trigger", "many").alias("p")).distinct() \
+        .groupBy("doc_id").agg(F.collect_list("p").alias("phrases"))
+    texts = docs.select("doc_id", "text").mapInArrow(_packed, "doc_id bigint, text binary").alias("d").join(
         border.alias("b"), F.col("d.doc_id").eqNullSafe(F.col("b.doc_id"))).select("d.doc_id", "text", "phrases")
-    strings = texts.mapInArrow(_suffixes, "doc_id bigint, start bigint, string bigint")
-    strings = strings.withColumn("again", F.min(spot).over(Window.partitionBy("string")) < spot).where("again")
+    borders = materialize(texts.mapInArrow(
+        _borders, "doc_id bigint, start bigint, trigger bigint, many boolean, bytes binary"), "borders")
+    few = borders.where("NOT many").repartition("trigger").sortWithinPartitions("trigger") \
+        .mapInArrow(_compared, "doc_id bigint, start bigint")
+    # A trigger with very many phrases is split by string, so that no task gets them all.
+    strings = borders.where("many").mapInArrow(_suffixes, "doc_id bigint, start bigint, string bigint").repartition("string")
+    strings = strings.withColumn("again", F.min(spot).over(Window.partitionBy("string")) < spot).where("again") \
+        .select("doc_id", "start").unionByName(few)
     # Neighbouring strings become one range.
     line = Window.partitionBy("doc_id").orderBy("start")
     runs = strings.select("doc_id", "start").distinct().withColumn("run", F.col("start") - F.row_number().over(line)) \
         .groupBy("doc_id", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
-    whole = sorted_.where("again").select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
+    whole = phrases.where("again").select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
     return whole.unionByName(runs.select("doc_id", "start", "end"))
 
 
@@ -159,7 +229,7 @@ def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     stay whole; rows repeating both doc_id and text are one document and get the same result.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = docs.select("doc_id", "text").alias("d").join(
+    joined = docs.select("doc_id", "text").mapInArrow(_packed, "doc_id bigint, text binary").alias("d").join(
         spans.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left").select("d.doc_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,9 @@ def test_near_duplicates(docs, rows, threshold):
     assert got == {k: (len(sets[k]), least[k], least[k] == k) for k in sets}
 
 
-def test_repeats(docs, rows):
+@pytest.mark.parametrize("together", [1000, 1])
+def test_repeats(docs, rows, together, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     seen, want = set(), {}
     for k, text, *_ in rows:
         data = (text or "").encode()
