@@ -53,7 +53,8 @@ def train(docs: DataFrame, per_language: int = 2000) -> tuple[list[str], np.ndar
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = known.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
-    sample = known.join(share, "lang").where(chance("doc_id") < F.col("share"))
+    # One row per language, as in the finished matrix.
+    sample = known.join(F.broadcast(share), "lang").where(chance("doc_id") < F.col("share"))
     counts = sample.select("lang", "text").mapInArrow(_counted, "lang string, bucket bigint, n bigint")
     rows = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(rows.lang.unique())
