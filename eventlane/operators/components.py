@@ -18,6 +18,14 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     return edges.join(least, "node")
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """True when every node has one edge, to a node that has none itself: one star per component."""
+    ends = edges.select(F.col("node").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("near").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")) \
+        .where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+
+
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach.
 
@@ -30,8 +38,8 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     a, b = F.col(left), F.col(right)
     e = edges.where(a.isNotNull() & b.isNotNull() & (a != b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
-    e, before = materialize(e, "components"), None
-    while True:
+    e = materialize(e, "components")
+    while not _is_settled(e):
         both = e.unionByName(e.select(F.col("near").alias("node"), F.col("node").alias("near")))
         large = _to_smallest(both).where("near > node").select(
             F.col("near").alias("node"), F.least("low", "node").alias("near"))
@@ -39,8 +47,5 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         small = near.where("near > low").select(F.col("near").alias("node"), F.col("low").alias("near")) \
             .unionByName(near.select("node", F.col("low").alias("near"))).distinct()
         e = materialize(small, "components")
-        now = e.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if now == before:
-            return e.unionByName(e.select(F.col("near").alias("node"), "near").distinct()).select(
-                "node", F.col("near").alias("component"))
-        before = now
+    return e.unionByName(e.select(F.col("near").alias("node"), "near").distinct()).select(
+        "node", F.col("near").alias("component"))
