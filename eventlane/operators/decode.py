@@ -242,8 +242,11 @@ def enrich(records: DataFrame, schema_versions: DataFrame, clock: Column | None
     return {"enriched": enriched.select(*order), "quarantine": quarantine}
 
 
-def enriched_payload(enriched: DataFrame) -> DataFrame:
-    """Enriched rows as topic records: the event as JSON with a nested `metadata` struct."""
+def enriched_payload(enriched: DataFrame, keep: bool = False) -> DataFrame:
+    """Enriched rows as topic records: the event as JSON with a nested `metadata` struct.
+
+    With `keep`, the enriched columns follow.
+    """
     ev = F.struct(*[F.col("ev_" + n).alias(n) for n, _ in EVENT_FIELDS])
     meta = F.struct(F.col("correlation_id"), F.col("schema_id"), F.col("ingested_at").alias("ingested_timestamp"))
     body = F.struct(F.col("event_id").alias("id"), "type", "package_id", ev.alias("event"),
@@ -251,5 +254,5 @@ def enriched_payload(enriched: DataFrame) -> DataFrame:
     return enriched.select(
         F.when(F.col("event_id").isNotNull(), F.to_json(F.struct(F.col("event_id").alias("id")))).cast("binary").alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
-        "partition",
+        *(enriched.columns if keep else ["partition"]),
     )

@@ -151,15 +151,18 @@ def replay_packages(lines: DataFrame, state: DataFrame, run_id: str = "replay",
         json_text(stamp_value("parsed", "package_id")).alias("value"),
     )
     tail = stamped.where(~full).select("source", "line_no", "package_no", "value")
-    old = j.groupBy("source").agg(F.first("saved_offset").alias("old_offset"))
-    new = released.groupBy("source").agg((F.max("line_no") + 1).alias("new_offset"))
-    offsets = old.join(new, "source", "left").select(
-        "source", F.coalesce("new_offset", "old_offset").alias("offset")
-    )
+    offsets = next_offsets(lines, state, released)
     requests = package_requests(released)
     return {"released": released, "rejects": rejects, "tail": tail, "offsets": offsets, "requests": requests}
 
 
+def next_offsets(lines: DataFrame, state: DataFrame, released: DataFrame) -> DataFrame:
+    """Per source, the offset after its last released package, else the saved one (null if unreadable)."""
+    old = with_saved_offsets(lines.select("source").distinct(), state)
+    new = released.groupBy("source").agg((F.max("line_no") + 1).alias("new_offset"))
+    return old.join(new, "source", "left").select("source", F.coalesce("new_offset", "saved_offset").alias("offset"))
+
+
 def package_requests(released: DataFrame) -> DataFrame:
     """One collector request per package: request_id = package_id, body = JSON array in line order.
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlane.operators import lines as L
 from eventlane.operators import packaging as P
 from eventlane.operators.decode import normalize_field_names as _normalize
+from eventlane.session import scratch_path
 from eventlane.sources.tables import read_table
+from eventlane.sources.topics import path_exists
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +53,11 @@ def stamp_package_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.stamp_package_id(_lines(spark, data_dir))
 
 
-def resume_from_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines at or after each file's saved offset."""
-    return L.resume_from_offset(_lines(spark, data_dir), _state(spark, data_dir))
+def resume_from_offset(spark: SparkSession, data_dir: str, errors: str | None = None) -> DataFrame:
+    """Lines at or after each file's saved offset; files with an unreadable one are added to `errors`."""
+    lines, state = _lines(spark, data_dir), _state(spark, data_dir)
+    L.offset_errors(lines, state).write.mode("append").parquet(errors or scratch_path(spark, "offset_errors"))
+    return L.resume_from_offset(lines, state)
 
 
 def replay_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +65,30 @@ def replay_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.replay_backlog(_lines(spark, data_dir), _state(spark, data_dir))
 
 
-def replay_packages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Released packages of a replay from the saved offsets."""
-    return P.replay_packages(_lines(spark, data_dir), _state(spark, data_dir))["released"]
+def replay_packages(spark: SparkSession, data_dir: str, path: str | None = None,
+                    lines: DataFrame | None = None) -> DataFrame:
+    """Release the full packages after each file's saved offset; returns their rows.
+
+    Adds one folder per run under `path`: released rows, one collector request per package,
+    rejected lines and sources with an unreadable offset, each with its reason, and last the new
+    offsets.  A later run with the same path starts from these; a run that broke off saved none and
+    is done again.  `lines` may come from `read_event_lines`; the default is the table of lines.
+    """
+    lines = _lines(spark, data_dir) if lines is None else lines
+    state = _state(spark, data_dir).select("source", "state_text")
+    path = path or scratch_path(spark, "replay")
+    if path_exists(spark, f"{path}/offsets"):
+        saved = spark.read.parquet(f"{path}/offsets").groupBy("source").agg(F.max("offset").cast("string").alias("state_text"))
+        state = state.join(saved, "source", "left_anti").unionByName(saved)
+    run = uuid.uuid4().hex
+    out = P.replay_packages(lines, state, run)
+    out["released"].write.parquet(f"{path}/runs/{run}/released")
+    released = spark.read.parquet(f"{path}/runs/{run}/released")
+    P.package_requests(released).write.parquet(f"{path}/runs/{run}/requests")
+    out["rejects"].write.parquet(f"{path}/runs/{run}/rejects")
+    L.offset_errors(lines, state).write.parquet(f"{path}/runs/{run}/offset_errors")
+    P.next_offsets(lines, state, released).write.mode("append").parquet(f"{path}/offsets")
+    return released
 
 
 def normalize_field_names(spark: SparkSession, data_dir: str) -> DataFrame:

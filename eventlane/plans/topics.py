@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlane.operators import decode as D
 from eventlane.operators import topics as T
-from eventlane.plans.common import raw_events, records
+from eventlane.plans.common import raw_events, records, topic_log
+from eventlane.session import configure, scratch_path
 from eventlane.sources.tables import read_table
-from eventlane.sources.topics import RAW_TOPIC
+from eventlane.sources.topics import RAW_TOPIC, TopicLog
+from eventlane.streaming.enrich import publish_enriched
+from eventlane.streaming.sinks import await_all
 
 
 def _schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +38,19 @@ def evolve_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.evolve_events(records(spark, data_dir), _schemas(spark, data_dir))
 
 
-def enrich_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events decoded by their header's schema, with lineage metadata."""
-    return D.enrich(records(spark, data_dir), _schemas(spark, data_dir))["enriched"]
+def enrich_publish(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Raw events decoded by their header's schema, published as JSON with lineage metadata.
+
+    Publishes under `path`/enriched, puts undecodable records with a reason under `path`/quarantine
+    and keeps its progress beside them, so a later call with the same path adds only new records.
+    Returns all enriched rows.
+    """
+    configure(spark)
+    path = path or scratch_path(spark, "enrich_publish")
+    stream = topic_log(data_dir).read_stream(spark, RAW_TOPIC)
+    await_all(publish_enriched(stream, _schemas(spark, data_dir), TopicLog.parquet(f"{path}/enriched"),
+                               f"{path}/quarantine", f"{path}/checkpoint"))
+    return spark.read.parquet(f"{path}/enriched").drop("key", "value")
 
 
 def topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:

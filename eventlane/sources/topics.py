@@ -157,7 +157,7 @@ class TopicLog:
             if name not in recs.columns:
                 recs = recs.withColumn(name, default)
         ends = None
-        if _exists(spark, self.path):
+        if path_exists(spark, self.path):
             ends = (spark.read.parquet(self.path).groupBy("topic", "partition")
                     .agg((F.max("offset") + 1).alias("_base")))
         recs = recs.withColumn("_seq", F.monotonically_increasing_id())
@@ -193,7 +193,8 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path names a file or folder (on any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -17,24 +17,23 @@ from eventlane.sources.topics import ENRICHED_TOPIC, TopicLog
 
 
 def publish_enriched(raw_stream: DataFrame, schema_versions: DataFrame, out: TopicLog, quarantine_path: str,
-                     checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the enrichment query; each micro-batch publishes and quarantines its records.
+                     checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Start the two queries that publish the enriched records and write the quarantine.
 
-    On Kafka the enriched records go out through the Kafka writer (at least
-    once); offline each batch is written under its batch id with overwrite, so
-    a replayed batch replaces its own output instead of adding to it.
+    Each keeps its own progress under `checkpoint` and resumes there.  Files are written exactly
+    once; Kafka gets every record at least once.  An offline topic folder also holds the enriched
+    columns beside the published value.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        res = enrich(batch, schema_versions)
-        payload = enriched_payload(res["enriched"]).withColumn("topic", F.lit(ENRICHED_TOPIC))
-        if out.format == "kafka":
-            payload.write.format("kafka").options(**out.options).save()
-        else:
-            payload.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{out.path}/batch_id={batch_id}")
-        res["quarantine"].write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-
-    w = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    res = enrich(raw_stream, schema_versions)
+    if out.format == "kafka":
+        payload = enriched_payload(res["enriched"]).select("key", "value", F.lit(ENRICHED_TOPIC).alias("topic"))
+        publish = payload.writeStream.format("kafka").options(**out.options)
+    else:
+        payload = enriched_payload(res["enriched"], keep=True)
+        publish = payload.writeStream.format("parquet").option("path", out.path)
+    reject = res["quarantine"].writeStream.format("parquet").option("path", quarantine_path)
+    queries = []
+    for name, w in (("published", publish), ("quarantine", reject)):
+        w = w.option("checkpointLocation", f"{checkpoint}/{name}")
+        queries.append((w.trigger(availableNow=True) if available_now else w).start())
+    return queries

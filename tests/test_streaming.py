@@ -159,7 +159,7 @@ def test_streaming_enrichment(spark, small_dir):
     root = tempfile.mkdtemp(prefix="enrich-")
     stream = TopicLog.parquet(os.path.join(small_dir, "topic_records.parquet")).read_stream(spark, RAW_TOPIC)
     schemas = read_table(spark, small_dir, "schema_versions")
-    K.finish(publish_enriched(stream, schemas, TopicLog.parquet(f"{root}/out"), f"{root}/q", f"{root}/k"))
+    K.await_all(publish_enriched(stream, schemas, TopicLog.parquet(f"{root}/out"), f"{root}/q", f"{root}/k"))
     from eventlane.plans import topics
 
     batch = topics.enrich_publish(spark, small_dir)
