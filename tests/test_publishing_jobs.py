@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from eventlane.operators.collector import distinct_deliveries
-from eventlane.plans import collector, replay, topics
+from eventlane.plans import collector, replay, streams, topics
 from eventlane.sources.topics import INVALID_TOPIC, RAW_TOPIC, TopicLog
 
 
@@ -49,3 +51,8 @@ def test_published_and_quarantined_records_are_the_input(spark, small_dir, tmp_p
     assert topics.enrich_publish(spark, small_dir, path).count() == n
     raw = spark.read.parquet(f"{small_dir}/topic_records.parquet").where(F.col("topic") == RAW_TOPIC).count()
     assert n and n + spark.read.parquet(f"{path}/quarantine").count() == raw
+
+
+def test_kafka_starts_at_the_committed_positions():
+    got = json.loads(streams.starting_offsets("t", {0: 12, 2: 0}, 3))
+    assert got == {"t": {"0": 12, "1": -2, "2": 0}}
