@@ -3,6 +3,8 @@
 Every line is hashed and each hash gets a HyperLogLog sketch of its sites, merged by aggregation, so
 a line on every page costs one small sketch per task.  Lines clearly below the limit stay, lines
 clearly above go, and those within the sketch's error of the limit get an exact distinct count.
+
+A text that many sites copy whole is no boilerplate: with all its copies it counts as one site.
 """
 
 from __future__ import annotations
@@ -22,41 +24,51 @@ def _line(text: Column) -> Column:
     return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"[\x09-\x0D]", " "))), F.lit(""))
 
 
+def _sites(lines: DataFrame) -> DataFrame:
+    """Each line once per whole text, on the first of the sites with that text: line, whole, source."""
+    return lines.groupBy("line", "whole").agg(F.min("source").alias("source"))
+
+
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The `line` hashes found on at least `min_sites` distinct sites.  lines: line, source."""
+    """The `line` hashes found on at least `min_sites` distinct sites.
+
+    lines: line, source, whole (the hash of the text that the line is from).
+    """
     known = lines.where(F.col("source").isNotNull())
-    counted = known.groupBy("line").agg(
+    counted = _sites(known).groupBy("line").agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites"))
-    # A line on fewer rows than min_sites cannot reach it; its sketch is not read.
+    # A line in fewer texts than min_sites cannot reach it; its sketch is not read.
     counted = counted.where(F.col("rows") >= min_sites).select("line", F.hll_sketch_estimate("sites").alias("sites"))
     counted = materialize(counted.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-sites")
     near = counted.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
-    exact = known.join(near, "line").select("line", "source").distinct().groupBy("line").count()
+    exact = _sites(known.join(near, "line")).select("line", "source").distinct().groupBy("line").count()
     return counted.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line") \
         .unionByName(exact.where(F.col("count") >= min_sites).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, most: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """Documents without the lines that at least `min_sites` distinct sources carry.
 
     Returns all columns of docs with the new text, then n_lines and n_removed.  Lines are compared
-    whole, without regard to case and outer white space; lines without a word are left in place.  A
-    document with more than `most` of its characters in such lines is a copy of a whole document,
-    not a page with boilerplate, and stays as it is for near-duplicate removal.  Rows with a null
-    source do not count as a site but are cleaned too.  A null text stays null.
+    whole, without regard to case and outer white space; lines without a word are left in place.  All
+    copies of a whole text, which may differ in case and white space, count as one source, so a
+    document does not lose its lines to its own copies.  Rows with a null source do not count as a site
+    but are cleaned too.  A text of such lines alone becomes empty; a null text stays null.
     """
     key = F.xxhash64(_line(F.col("line")))
-    lines = docs.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
+    whole = F.xxhash64(F.lower(F.regexp_replace("text", r"[\x09-\x0D ]+", "")))
+    lines = docs.select("doc_id", "source", "text", whole.alias("whole")) \
+        .select("doc_id", "source", "whole", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where(_line(F.col("line")).isNotNull()) \
-        .select("doc_id", "source", "line_no", key.alias("line"), F.length("line").alias("n"))
+        .select("doc_id", "source", "whole", "line_no", key.alias("line"))
     lines = materialize(lines, "lines")
     spread = materialize(spread_lines(lines, min_sites), "spread")
-    found = lines.join(spread, "line").select("doc_id", "line_no", "n").distinct().groupBy("doc_id").agg(
-        F.collect_list("line_no").alias("_gone"), F.sum("n").alias("_lost"))
+    found = lines.join(spread, "line").select("doc_id", "line_no").distinct().groupBy("doc_id").agg(
+        F.collect_list("line_no").alias("_gone"))
     cleaned = docs.join(found, "doc_id", "left")
     parts, gone = F.split("text", "\n"), F.col("_gone")
-    go = F.coalesce(F.col("_lost") <= most * F.length("text"), F.lit(False))
     kept = F.array_join(F.filter(parts, lambda _, k: ~F.array_contains(gone, k)), "\n")
+    text = F.when(gone.isNotNull(), kept).otherwise(F.col("text")).alias("text")
     return cleaned.select(
-        *[F.when(go, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.when(go, F.size(gone)).otherwise(0).alias("n_removed"))
+        *[text if c == "text" else docs[c] for c in docs.columns],
+        F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.when(gone.isNotNull(), F.size(gone)).otherwise(0).alias("n_removed"))

@@ -181,11 +181,22 @@ def test_boilerplate(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     got = {r.doc_id: (r.text, r.n_removed) for r in boilerplate.remove_boilerplate(docs, 12).collect()}
     assert got[0] == ("own line 0 of this page and more\nlocal 0", 1)
-    assert got[100] == (None, 0) and got[101] == ("", 0) and got[102] == ("subscribe NOW", 0)
+    assert got[100] == (None, 0) and got[101] == ("", 0) and got[102] == ("", 1)
     assert got[103] == ("text\n\nmore text follows here", 1)
     assert all(n == 0 for _, n in {r.doc_id: (r.text, r.n_removed) for r in boilerplate.remove_boilerplate(docs, 13).collect()}.values())
 
 
+def test_boilerplate_goes_from_short_pages_but_copied_texts_stay(spark):
+    notice = "a long notice that every site of the network shows on all of its many pages"
+    story = "first line of a story\nsecond line of the story"
+    rows = [(k, f"{notice}\nown {k}", f"site{k}") for k in range(12)]
+    rows += [(100 + k, story.upper() if k % 2 else story + " \n", f"site{k}") for k in range(12)]
+    rows += [(200 + k, f"page {k} of a site and its mirror\nmirrored", f"site{k % 2}") for k in range(24)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in boilerplate.remove_boilerplate(docs, 10).collect()}
+    assert got == {k: (f"own {k}", 1) if k < 12 else (text, 0) for k, text, _ in rows}
+
+
 def test_language(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     model = language.train(docs.where("doc_id % 5 <> 0"), 300)
