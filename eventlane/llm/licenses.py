@@ -1,7 +1,7 @@
 """License scan with ordered signature rules, in DataFrame functions only.
 
-A text is first tested for a handful of words that every license notice has.  Only texts with one of
-them are normalised to lower-case words and matched, and only against the rules whose keyword
+A text is first tested for words without which no rule can match, derived from the rules.  Only texts
+with some of them are normalised to lower-case words and matched, and only against the rules whose keyword
 occurs.  Where detections overlap, one that lies within a longer one, or within an equal one of
 higher priority, is dropped.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-GATE = r"(?i)licen[cs]|spdx|creativecommons|creative commons|public domain|copyleft|unlicense|all rights reserved"
 
 # Label | words that identify the license in a tag or after "licensed under" | its names in running text.
 # Patterns are matched on lower-case words with single spaces, so 2.0 reads "2 0".
@@ -99,9 +98,16 @@ all-rights-reserved | all rights reserved | all rights reserved
 """
 
 
+UNDER = "(licen[cs]ed|released|distributed|available) under (the )?(terms of the )?"
+
+
+def _plain_parts(pattern: str) -> list[str]:
+    """The plain texts of a pattern; every match contains all of them."""
+    return re.split(r"\(\?<!.*?\)|\([^()]*\)\??|\[[^]]*\]\??|.\?", pattern)
+
+
 def _keyword(pattern: str) -> str:
-    """The longest plain text of a pattern, which every match contains."""
-    return max(re.split(r"\(\?<!.*?\)|\([^()]*\)\??|\[[^]]*\]\??|.\?", pattern), key=len)
+    return max(_plain_parts(pattern), key=len)
 
 
 def signature_rules() -> list[tuple[str, str, str, int]]:
@@ -110,12 +116,23 @@ def signature_rules() -> list[tuple[str, str, str, int]]:
     for line in SIGNATURES.strip().splitlines():
         label, tag, names = (x.strip() for x in line.split(" | ", 2))
         rules.append((label, "identifier", f"spdx licen[cs]e identifier ({tag})", 3))
-        rules.append((label, " under ", "(licen[cs]ed|released|distributed|available) under (the )?(terms of the )?"
-                      f"({tag})( licen[cs]e)?", 2))
+        rules.append((label, " under ", f"{UNDER}({tag})( licen[cs]e)?", 2))
         rules += [(label, _keyword(name), name, 1) for name in names.split(" ; ")]
     return [(label, word, f"(?<= )(?:{pattern})(?= )", rank) for label, word, pattern, rank in rules]
 
 
+def gate() -> str:
+    """A regular expression that finds something in every raw text that a rule or one of PHRASES matches."""
+    needed, tags = set(), []
+    for line in SIGNATURES.strip().splitlines():
+        _, tag, names = (x.strip() for x in line.split(" | ", 2))
+        tags.append(tag)
+        needed |= {"licen" if any("licen" in x for x in _plain_parts(name)) else _keyword(name).strip() for name in names.split(" ; ")}
+    needed |= {"licen", *PHRASES}
+    needed = sorted(x for x in needed if not any(y != x and y in x for y in needed))
+    return "(?i)" + "|".join([*needed, f"{UNDER}({'|'.join(tags)})"]).replace(" ", GAP)
+
+
 def _places(text: Column, rule: Column) -> Column:
     """Where a rule matches: an array of (start, -end, -priority, label)."""
     found, between = F.regexp_extract_all(text, rule["pattern"], F.lit(0)), F.split(text, rule["pattern"], -1)
@@ -161,7 +178,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     plain = F.concat(F.lit(" "), F.lower(F.trim(F.regexp_replace(text, GAP, " "))), F.lit(" "))
     rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-                       F.when(text.rlike(GATE), plain).alias("plain"))
+                       F.when(text.rlike(gate()), plain).alias("plain"))
     phrase = " (?=(?:" + "|".join(PHRASES) + ") )"
     rows = rows.select("doc_id", "n_words", "plain", F.split("plain", phrase, -1).alias("parts"),
                        F.when(F.col("plain").isNotNull(), _detected(F.col("plain"))).alias("found"))

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 
 import pytest
 
@@ -152,6 +153,27 @@ def test_licenses(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_licenses_without_the_word_license(spark):
+    texts = ["This program is released under the GPL v2.",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+             "Creative\nCommons Attribution-ShareAlike", "All rights\n * reserved.", "Two-clause BSD", "we walked under the bridge"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [(r.labels, r.score) for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert got == [("gpl-2.0", 0.9), ("isc", 0.8), ("cc-by-sa", 0.8), ("all-rights-reserved", 0.8), ("bsd-2-clause", 0.8), ("", 0.0)]
+
+
+def test_license_gate_lets_every_rule_through():
+    gate = re.compile(licenses.gate())
+    for _, _, pattern, _ in licenses.signature_rules():
+        # The shortest text that the pattern matches: no optional part, the first of alternatives.
+        text = re.sub(r"\(\?<!.*?\)", "", pattern.removeprefix("(?<= )(?:").removesuffix(")(?= )"))
+        while "(" in text:
+            text = re.sub(r"\(([^()|]*)[^()]*\)", r"\1", re.sub(r"\([^()]*\)\?", "", text))
+        text = re.sub(r".\?", "", re.sub(r"\[(.)[^]]*\]", r"\1", text))
+        assert re.search(pattern, f" {text} "), (pattern, text)
+        assert gate.search(text.upper().replace(" ", ",\n")), text
+
+
 def test_text_counts(docs, rows):
     got = {r.doc_id: tuple(r)[1:6] for r in quality.text_counts(docs).collect()}
     for k, text, *_ in rows:
