@@ -85,10 +85,31 @@ def test_repeats(docs, rows, together, monkeypatch):
     assert got == want
 
 
-def test_masks_hit_every_window_with_two_changes():
-    for changed in itertools.combinations(range(decontamination.WINDOW), 2):
-        assert any(all(start + k not in changed for k in mask) for mask in decontamination.MASKS
-                   for start in range(decontamination.WINDOW - mask[-1]))
+@pytest.mark.parametrize("n", range(1, decontamination.WINDOW + 1))
+def test_masks_hit_every_item_with_a_fifth_changed(n):
+    masks = [decontamination.MASKS[k] for k in decontamination.masks_for(n)]
+    for changed in itertools.combinations(range(n), n // 5 if n >= 8 else 0):
+        assert any(all(start + k not in changed for k in mask) for mask in masks for start in range(n - mask[-1]))
+
+
+def test_leaks_of_short_items(spark):
+    rng = random.Random(3)
+    items = [[f"item{n}word{k}" for k in range(n)] for n in range(1, 13)]
+    texts, want = [], set()
+    for k, item in enumerate(items):
+        n = len(item)
+        for changed in itertools.combinations(range(n), n // 5 if n >= 8 else 0):
+            want.add((len(texts), k))
+            texts.append(" ".join([*words(rng, 5), *("changed" if i in changed else w for i, w in enumerate(item)), *words(rng, 5)]))
+        texts.append(" ".join([*item[: n // 2], "other", "words", "between", *item[n // 2 + 1 :]]))  # under 0.8
+    texts += [" ".join(items[4]), "item2word0", "item2word1", " ".join(items[0] * 2000)]
+    want |= {(len(texts) - 4, 4), (len(texts) - 1, 0)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(2)
+    leaks = decontamination.benchmark_leaks(
+        docs, spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id bigint, text string"))
+    rows = leaks.collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == want and len(rows) == len(want)
+    assert all(r.similarity == 1 and r.n_words == r.item_id + 1 for r in rows if r.item_id < 7)
 
 
 def test_leaks(spark):
@@ -103,7 +124,7 @@ def test_leaks(spark):
                 copy[at] = "changed"
             best = max(sum(a == b for a, b in zip(copy[i : i + 13], item[i : i + 13])) / min(13, len(item))
                        for i in range(max(1, len(item) - 12)))
-            if best >= 0.8 and len(item) >= 8:
+            if best >= 0.8 and len(item) >= 8 or copy == item:
                 want.add((len(texts), k))
             texts.append(" ".join([*words(rng, 50), *copy, *words(rng, 50)]).upper().replace(" ", ", "))
     texts += [" ".join(words(rng, 300)), None, "", "w1"]
