@@ -29,9 +29,14 @@ INPUT = PATH_SIZE + WORD_SIZE + MEASURES
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr
 ul""".split())
+# Elements without text of the page.  Those of the first kind run to the end of the page if nothing closes
+# them.  The others then end before the next block, or before the next element of their own name.
 TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|button|iframe|svg|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|noscript|template|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*/>"
+    r"|<(select|button|svg|object)\b[^>]*>"
+    r"(?:[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>|.*?(?=</?(?:\2|" + "|".join(sorted(BLOCKS)) + r")\b|\Z))"
     r"|<(/?)([a-z][a-z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)/?>|</?[a-z!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
@@ -66,21 +71,21 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             parts.append(page[at : m.start()])
             links += depth * (m.start() - at)
         at = m.end()
-        name = (m[3] or "").lower()
+        name = (m[4] or "").lower()
         if name in BLOCKS:
             flush()
             open_names = [x for x, _ in stack]
-            if m[2] or name in ("p", "li") and name in open_names[-1:]:
+            if m[3] or name in ("p", "li") and name in open_names[-1:]:
                 if name in open_names:
                     del stack[len(open_names) - 1 - open_names[::-1].index(name):]
-            if not m[2] and name != "hr":
+            if not m[3] and name != "hr":
                 if open_names[-1:] == ["p"] and name != "p":
                     stack.pop()
-                own = [w for x in NAMES.findall(m[4] or "") for w in re.findall("[a-z]+", x.lower())]
+                own = [w for x in NAMES.findall(m[5] or "") for w in re.findall("[a-z]+", x.lower())]
                 stack.append((name, (name, *own)))
         elif name == "a":
-            depth = 0 if m[2] else 1
-        elif name == "br" or m[1]:
+            depth = 0 if m[3] else 1
+        elif name == "br" or m[1] or m[2]:
             parts.append(" ")
     if at < len(page):
         parts.append(page[at:])

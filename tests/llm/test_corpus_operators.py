@@ -277,6 +277,15 @@ def test_main_text(spark, data_root):
     assert [r.page_id for r in main_text.extract_text(odd, weights).orderBy("page_id").collect()] == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("before, inside", [
+    ('<svg class="i"/>', ""), ("<button>Menu", ""), ("<select><option>one<option>two", ""), ('<object data="x">', ""),
+    ("<svg><path d='M0'>", ""), ("<button>Menu</button>", "<button><div>Share</div></button>"), ("<button>Menu", "<button>Share</button>"),
+    ("<svg><g/></svg>", "<svg/>"), ("<object><object>x</object></object>", "")])
+def test_elements_left_open_do_not_hide_the_article(before, inside):
+    page = f"<body><div>{before}<p>First part.</p>{inside}<p>Second part.</p></div><p>End <svg><text>x</text></svg>of it.</p>"
+    assert [text for _, text, _ in main_text.blocks(page)] == ["First part.", "Second part.", "End of it."]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
