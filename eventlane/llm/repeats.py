@@ -1,7 +1,7 @@
 """Remove passages that already occurred earlier in the corpus, byte for byte.
 
 A passage is repeated where LENGTH bytes are the same as LENGTH bytes that start earlier.  Sorting all
-suffixes would show that, but would need a row per byte.  Prefix-free parsing needs one per phrase:
+suffixes would show that, but would need a row per byte.  Grouping phrases needs one per phrase:
 
 * Rolling hashes of short windows trigger phrase borders.  Every string of LENGTH bytes is given to
   the smallest window hash in it, so neighbouring strings share a trigger and make up a phrase, and
