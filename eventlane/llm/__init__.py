@@ -2,5 +2,6 @@
 
 URL filtering, benchmark decontamination, language identification, removal of repeated
 passages, source mixing, near-duplicate detection, license scans, quality rules, boilerplate
-lines and main-text extraction.  `jobs` runs each of them over a folder of tables.
+lines, main-text extraction, infilling texts, tokenizer alignment and web archives.  `jobs` runs
+each of them over a folder of tables.
 """

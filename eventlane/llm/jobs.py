@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlane.llm import boilerplate, decontamination, language, licenses, main_text, mixing, near_duplicates, quality, repeats, url_filter
-from eventlane.session import configure, materialize
+from eventlane.llm import (boilerplate, decontamination, fill_middle, language, licenses, main_text, mixing, near_duplicates, quality,
+                           repeats, token_alignment, url_filter, web_archive)
+from eventlane.session import configure, materialize, scratch_path
 from eventlane.sources.tables import table_path
 
 
@@ -77,3 +80,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document remains without passages that occur earlier in the corpus."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), with_text=False).drop("kept")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged to train infilling, with digests of the result and of the text restored from it."""
+    made = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    digest = lambda text, name: F.sha2(text.cast("binary"), 256).alias(name)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output"), "output_sha256"),
+                       digest(fill_middle.original_text("output", "form"), "restored_sha256"))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how common the links between their tokens are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        _table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.tiktoken", f"{folder}/piece_bpe_32k.model")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write all pages to web archives in the new folder `path`; returns what the archives hold."""
+    path = path or scratch_path(spark, "archive")
+    web_archive.write_archive(_table(spark, data_dir, "pages"), path)
+    return web_archive.read_archive(spark, path, with_html=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
