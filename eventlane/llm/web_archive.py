@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1): written in shards by many tasks, the same way on every run, and read back.
 
-Records are ordered by page id and cut into ranges of about SHARD bytes by a running sum of their sizes, so
+Records are ordered by page id and cut into ranges of like size by a running sum of their sizes, so
 the ranges depend on the pages alone, not on how Spark has dealt them out.  One task writes a range and starts
 a new file whenever the compressed one is full.  Tasks write under temporary names.  What they report decides
 which files count, so a task that is repeated or broken off adds nothing; these files get their final names,
@@ -28,7 +28,8 @@ from eventlane.operators.joins import join_totals
 from eventlane.operators.sequence import ordered_scan
 from eventlane.session import materialize
 
-SHARD, FILE = 256 << 20, 128 << 20
+# A range has up to SHARD bytes.  Small tables are cut into RANGES ranges, so that many tasks write them too.
+SHARD, RANGES, FILE = 256 << 20, 64, 128 << 20
 # Payloads under this size are always written out: a revisit would be no smaller.
 LEAST = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -95,7 +96,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     html = F.coalesce("html", F.lit("")).cast("binary")
     sizes = materialize(pages.select("page_id", F.octet_length(html).cast("long").alias("size"), F.sha2(html, 256).alias("digest")), "sizes")
     placed = ordered_scan(sizes.select("page_id", "size", F.lit(0).alias("all")), "all", ["page_id", "size"], running="size")
-    shard = F.floor((F.col("run_size") - F.col("size")) / shard_bytes)
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    shard = F.floor((F.col("run_size") - F.col("size")) / max(1, min(shard_bytes, total // RANGES)))
     # One number per shard: where its page ids begin.  The first shard takes whatever is smaller.
     begins = sorted(r[1] for r in placed.where("page_id IS NOT NULL").groupBy(shard).agg(F.min("page_id")).collect())
     shared = spark.sparkContext.broadcast(np.array(begins[1:], np.int64))
@@ -108,7 +110,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     # The rows of revisits come before the pages they name, and tell the writer to leave out the payload.
     rows = _revisits(sizes, least).select("page_id", F.lit(None).cast("string").alias("url"), "digest", "first", F.lit(None).cast("string").alias("html")) \
         .unionByName(pages.select("page_id", "url", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("first"), "html"))
-    rows = rows.withColumn("shard", shard_of(F.col("page_id").cast("long"))).repartition(max(1, len(begins)), "shard") \
+    rows = rows.withColumn("shard", shard_of(F.col("page_id").cast("long"))).repartitionById(max(1, len(begins)), "shard") \
         .sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "digest", "url", "html")
     run = f"{path}/temporary-{uuid.uuid4().hex[:12]}"
 

@@ -24,7 +24,7 @@ def rows():
 
 def written(spark, rows, path, parts=3):
     pages = spark.createDataFrame([(*r, "d", "s") for r in rows], SCHEMA).repartition(parts)
-    manifest = web_archive.write_archive(pages, path, shard_bytes=50000, file_bytes=3000)
+    manifest = web_archive.write_archive(pages, path, shard_bytes=20000, file_bytes=3000)
     return {r.name: (r.sha256, r.bytes) for r in manifest.collect()}
 
 
@@ -63,7 +63,7 @@ def test_records_follow_the_format(spark, rows, tmp_path):
 
 
 def test_damaged_archive(spark, tmp_path):
-    name, = written(spark, [(1, "u", "a page")], f"{tmp_path}/a")
+    name, = written(spark, [(1, "u", "a page")], f"{tmp_path}/a")  # made-up damage follows
     file = tmp_path / "a" / name
     file.write_bytes(web_archive.record({"WARC-Type": "response", "WARC-Record-ID": "<x>", "WARC-Payload-Digest": "sha256:00"}, b"HTTP\r\n\r\nother"))
     with pytest.raises(Exception, match="does not match its digest"):
