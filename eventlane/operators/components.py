@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.session import materialize
+from eventlane.session import materialize, settle
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -35,6 +35,10 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     component.  A chain of n nodes takes about log n rounds.  Each round is written to the
     checkpoint folder, so a lost executor repeats one round at most.
     """
+    return settle(edges.sparkSession, "components", lambda: _components(edges, left, right))
+
+
+def _components(edges: DataFrame, left: str, right: str) -> DataFrame:
     a, b = F.col(left), F.col(right)
     e = edges.where(a.isNotNull() & b.isNotNull() & (a != b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()

@@ -13,6 +13,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,10 +66,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _made.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+# The folders that `materialize` has written in the innermost call of `settle`.
+_made: ContextVar[list[str]] = ContextVar("made", default=[])
+
+
+def settle(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the DataFrame that `make` returns, then remove the tables it materialized on the way."""
+    outer, made = _made.get(), []
+    token = _made.set(made)
+    try:
+        out = materialize(make(), name)
+    finally:
+        _made.reset(token)
+    outer.append(made.pop())
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return out
+
+
 def get_session(master: str | None = None, app_name: str = "eventlane", **conf: str) -> SparkSession:
     """Build (or reuse) a session with the library's settings.
 
