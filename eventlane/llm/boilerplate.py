@@ -4,7 +4,7 @@ Every line is hashed and each hash gets a HyperLogLog sketch of its sites, merge
 a line on every page costs one small sketch per task.  Lines clearly below the limit stay, lines
 clearly above go, and those within the sketch's error of the limit get an exact distinct count.
 
-A text that many sites copy whole is no boilerplate: with all its copies it counts as one site.
+A text that many sites copy whole is no boilerplate, so a line must also be in that many distinct texts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlane.session import materialize
+from eventlane.operators.joins import split_by_keys
+from eventlane.session import materialize, settle
 
 SKETCH_BITS = 10
 # Three standard errors of a sketch with 2**10 registers.
@@ -24,37 +25,29 @@ def _line(text: Column) -> Column:
     return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"[\x09-\x0D]", " "))), F.lit(""))
 
 
-def _sites(lines: DataFrame) -> DataFrame:
-    """Each line once per whole text, on the first of the sites with that text: line, whole, source."""
-    return lines.groupBy("line", "whole").agg(F.min("source").alias("source"))
-
-
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The `line` hashes found on at least `min_sites` distinct sites.
+    """The `line` hashes found on at least `min_sites` distinct sites and in as many distinct texts.
 
     lines: line, source, whole (the hash of the text that the line is from).
     """
     known = lines.where(F.col("source").isNotNull())
-    counted = _sites(known).groupBy("line").agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sites"))
-    # A line in fewer texts than min_sites cannot reach it; its sketch is not read.
-    counted = counted.where(F.col("rows") >= min_sites).select("line", F.hll_sketch_estimate("sites").alias("sites"))
-    counted = materialize(counted.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-sites")
-    near = counted.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
-    exact = _sites(known.join(near, "line")).select("line", "source").distinct().groupBy("line").count()
-    return counted.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line") \
-        .unionByName(exact.where(F.col("count") >= min_sites).select("line"))
+    counted = known.groupBy("line").agg(F.count("*").alias("rows"), *[
+        F.hll_sketch_agg(c, F.lit(SKETCH_BITS)).alias(c) for c in ("source", "whole")])
+    # A line with fewer rows than min_sites cannot reach it; its sketches are not read.
+    counted = counted.where(F.col("rows") >= min_sites).select("line", *[F.hll_sketch_estimate(c).alias(c) for c in ("source", "whole")])
+    low, high = min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)
+    counted = materialize(counted.where((F.col("source") >= low) & (F.col("whole") >= low)), "line-counts")
 
+    def reached(what: str) -> DataFrame:
+        near = counted.where(F.col(what) <= high).select("line")
+        exact = known.join(near, "line").select("line", what).distinct().groupBy("line").count()
+        return counted.where(F.col(what) > high).select("line").unionByName(exact.where(F.col("count") >= min_sites).select("line"))
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
-    """Documents without the lines that at least `min_sites` distinct sources carry.
+    return reached("source").join(reached("whole"), "line")
 
-    Returns all columns of docs with the new text, then n_lines and n_removed.  Lines are compared
-    whole, without regard to case and outer white space; lines without a word are left in place.  All
-    copies of a whole text, which may differ in case and white space, count as one source, so a
-    document does not lose its lines to its own copies.  Rows with a null source do not count as a site
-    but are cleaned too.  A text of such lines alone becomes empty; a null text stays null.
-    """
+
+def _found_lines(docs: DataFrame, min_sites: int) -> DataFrame:
+    """For every document with lines to remove: doc_id, and their numbers as `_gone`."""
     key = F.xxhash64(_line(F.col("line")))
     whole = F.xxhash64(F.lower(F.regexp_replace("text", r"[\x09-\x0D ]+", "")))
     lines = docs.select("doc_id", "source", "text", whole.alias("whole")) \
@@ -63,12 +56,26 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
         .select("doc_id", "source", "whole", "line_no", key.alias("line"))
     lines = materialize(lines, "lines")
     spread = materialize(spread_lines(lines, min_sites), "spread")
-    found = lines.join(spread, "line").select("doc_id", "line_no").distinct().groupBy("doc_id").agg(
+    return lines.join(spread, "line").select("doc_id", "line_no").distinct().groupBy("doc_id").agg(
         F.collect_list("line_no").alias("_gone"))
-    cleaned = docs.join(found, "doc_id", "left")
+
+
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+    """Documents without the lines that at least `min_sites` distinct sources carry.
+
+    Returns all columns of docs with the new text, then n_lines and n_removed, which replace columns of
+    these names.  Lines are compared whole, without regard to case and outer white space; lines without a
+    word are left in place.  They must also be in `min_sites` distinct texts, where copies of a text that
+    differ in case and white space alone count once, so a document does not lose its lines to its own
+    copies.  Rows with a null source do not count as a site but are cleaned too, unless their doc_id is null.
+    Repeated rows are cleaned alike.  A text of such lines alone becomes empty; a null text stays null.
+    """
+    found = settle(docs.sparkSession, "spread-lines", lambda: _found_lines(docs, min_sites))
+    docs = docs.drop("n_lines", "n_removed")
+    absent, possible = split_by_keys(docs, found, "doc_id")
     parts, gone = F.split("text", "\n"), F.col("_gone")
     kept = F.array_join(F.filter(parts, lambda _, k: ~F.array_contains(gone, k)), "\n")
     text = F.when(gone.isNotNull(), kept).otherwise(F.col("text")).alias("text")
-    return cleaned.select(
-        *[text if c == "text" else docs[c] for c in docs.columns],
+    return absent.withColumn("_gone", F.lit(None).cast("array<int>")).unionByName(possible.join(found, "doc_id", "left")).select(
+        *[text if c == "text" else F.col(c) for c in docs.columns],
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"), F.when(gone.isNotNull(), F.size(gone)).otherwise(0).alias("n_removed"))

@@ -29,6 +29,12 @@ INPUT = PATH_SIZE + WORD_SIZE + MEASURES
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr
 ul""".split())
+# Elements that end when another one begins, unless they are outside of a list or table around it.
+CELLS, SECTIONS = {"td", "th"}, {"thead", "tbody", "tfoot"}
+ENDED_BY = {**{x: (CELLS, {"table"}) for x in CELLS}, "tr": ({"tr"}, {"table"}), **{x: (SECTIONS, {"table"}) for x in SECTIONS},
+            "li": ({"li"}, {"ul", "ol", "menu"}), **{x: ({"dt", "dd"}, {"dl"}) for x in ("dt", "dd")}}
+# Elements nested deeper belong to the one at this depth, as in browsers.
+DEPTH = 512
 # Elements without text of the page.  Those of the first kind run to the end of the page if nothing closes
 # them.  The others then end before the next block, or before the next element of their own name.
 TOKENS = re.compile(
@@ -55,14 +61,14 @@ EXTRAS = ("aside", "sidebar widget", "sidebar related", "header masthead", "form
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
-    """The leaf blocks of a page in order: names of the elements around it, text, share of it in links."""
+    """The leaf blocks of a page in order: distinct names of the elements around it, text, share of it in links."""
     out, stack, parts, links, depth, at = [], [], [], 0, 0, 0
 
     def flush() -> None:
         nonlocal links
         text = " ".join(entities.unescape("".join(parts)).split())
         if text:
-            out.append((tuple(x for _, names in stack for x in names), text, min(1.0, links / len(text))))
+            out.append((stack[-1][1] if stack else (), text, min(1.0, links / len(text))))
         parts.clear()
         links = 0
 
@@ -74,15 +80,23 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         name = (m[4] or "").lower()
         if name in BLOCKS:
             flush()
-            open_names = [x for x, _ in stack]
-            if m[3] or name in ("p", "li") and name in open_names[-1:]:
-                if name in open_names:
-                    del stack[len(open_names) - 1 - open_names[::-1].index(name):]
-            if not m[3] and name != "hr":
-                if open_names[-1:] == ["p"] and name != "p":
+            if m[3]:
+                ends, inside = {name}, set()
+            else:
+                ends, inside = ENDED_BY.get(name, (set(), set()))
+                if stack and stack[-1][0] == "p":
                     stack.pop()
+            for k in range(len(stack) - 1, -1, -1):
+                if stack[k][0] in ends:
+                    del stack[k:]
+                    break
+                if stack[k][0] in inside:
+                    break
+            if not m[3] and name != "hr" and len(stack) < DEPTH:
                 own = [w for x in NAMES.findall(m[5] or "") for w in re.findall("[a-z]+", x.lower())]
-                stack.append((name, (name, *own)))
+                around = stack[-1][1] if stack else ()
+                new = dict.fromkeys(x for x in (name, *own) if x not in around)
+                stack.append((name, (*around, *new) if new else around))
         elif name == "a":
             depth = 0 if m[3] else 1
         elif name == "br" or m[1] or m[2]:
@@ -259,7 +273,7 @@ def extract_text(pages: DataFrame, weights: list[np.ndarray] | None) -> DataFram
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by an empty line.  Null or empty html, and a page without an article, give an empty text.
-    Without weights all blocks are returned.
+    Without weights all blocks are returned.  Pages are read whole, and repeated rows give equal texts.
     """
     shared = pages.sparkSession.sparkContext.broadcast(weights)
 

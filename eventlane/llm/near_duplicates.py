@@ -8,8 +8,10 @@ values, rounds can stop once all bins are filled, usually after one to three.
 
 Documents that agree on a band of coordinates become candidates.  Candidates are then compared on
 their full sets against a growing number of pivots per candidate group, until each group is either
-one component or has had every document outside its largest component as a pivot.  So every link
-that the banding finds is decided exactly, without making all pairs of a group.
+one component or has had every document outside its largest component as a pivot.  After the first
+round, groups are cut to documents that share rare shingles, so pages that only have a template in
+common are not compared.  So every link that the banding finds is decided exactly, without making
+all pairs of a group.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 
 from eventlane.llm.words import chunks, mix, word_hashes
 from eventlane.operators.components import connected_components
-from eventlane.session import materialize
+from eventlane.operators.joins import join_totals, split_by_keys
+from eventlane.session import materialize, settle
 
 SHINGLE = 5
 BANDS, ROWS = 40, 6
@@ -136,45 +139,85 @@ def _links(threshold: float):
     return compare
 
 
-def _verified_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Links that connect what is connected within each candidate group.  members: doc_id, grp, items."""
-    spark = members.sparkSession
-    total = members.count()
-    cells = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // CELL_DOCUMENTS))
-    done = spark.createDataFrame([], "doc_id bigint")
-    links, pivots, todo = None, PIVOTS, members
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches:
+        items = [np.frombuffer(x, np.int64) for x in part.column("items").to_pylist()]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("grp"), pa.array(items, pa.list_(pa.int64()))],
+                                         ["doc_id", "grp", "shingles"])
+
+
+def _regrouped(members: DataFrame, threshold: float) -> DataFrame:
+    """Cuts groups into parts that no link can cross.
+
+    Of a linked pair's shingles at least `threshold` are common to both, so both have one in common among the rarest
+    others and one more.  Documents without such a shingle in common with any other of their group drop out.
+    """
+    each = members.select("doc_id", "grp", "items").mapInArrow(_lists, "doc_id bigint, grp bigint, shingles array<bigint>") \
+        .select("doc_id", "grp", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")) \
+        .select("doc_id", "size", F.xxhash64("grp", "shingle").alias("key"))
+    common = materialize(each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "common")
+    shared = join_totals(each, common, "key").groupBy("doc_id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
+    # Shingles of one document alone are its rarest.
+    rarest = (F.size("shared") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int")
+    keys = materialize(shared.where(rarest > 0).select("doc_id", F.explode(F.slice("shared", 1, rarest)).alias("x"))
+                       .select("doc_id", "x.key"), "rarest")
+    least = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
+    parts = connected_components(join_totals(keys, materialize(least, "least"), "key").select("doc_id", "low"), "doc_id", "low")
+    return members.select("doc_id", "items").join(parts.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")), "doc_id")
+
+
+def _unsettled(members: DataFrame, labels: DataFrame, done: DataFrame) -> DataFrame:
+    """The members of groups that may lack links, with `main`: whether they are in their group's largest component.
+
+    A group is settled once it is one component, or all documents outside its largest one were pivots.
+    """
+    state = members.select("doc_id", "grp").join(labels, F.col("doc_id") == F.col("node"), "left") \
+        .select("doc_id", "grp", F.coalesce("component", "doc_id").alias("component"))
+    state = materialize(state, "state")
+    parts = state.groupBy("grp", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("grp").agg(
+        F.max_by("component", F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
+    state = state.join(largest.where("parts > 1"), "grp").withColumn("main", F.col("component") == F.col("top"))
+    open_groups = state.where("NOT main").join(done, "doc_id", "left_anti").select("grp").distinct()
+    return members.join(materialize(state.join(open_groups, "grp").select("doc_id", "main"), "open"), "doc_id")
+
+
+def _compared(todo: DataFrame, chosen: DataFrame, threshold: float) -> DataFrame:
+    """Links between all documents of `todo` and the pivots of their groups."""
+    total = todo.count()
+    cells = max(int(todo.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // CELL_DOCUMENTS))
     cell = F.pmod(F.xxhash64("grp", "block"), F.lit(cells))
+    counts = todo.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    left = todo.join(counts, "grp").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")) \
+        .select("doc_id", "grp", "block", "items", cell.alias("cell"), F.lit(False).alias("is_pivot"))
+    right = todo.join(chosen, ["grp", "doc_id"]).join(counts, "grp") \
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .select("doc_id", "grp", "block", "items", cell.alias("cell"), F.lit(True).alias("is_pivot"))
+    return left.unionByName(right).groupBy("cell").applyInPandas(_links(threshold), "a bigint, b bigint")
+
+
+def _verified_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Components over the links within each candidate group.  members: doc_id, grp, items."""
+    done = members.sparkSession.createDataFrame([], "doc_id bigint")
+    links, pivots, todo = None, PIVOTS, members.withColumn("main", F.lit(False))
     while True:
-        counts = todo.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
         rank = F.row_number().over(Window.partitionBy("grp").orderBy(F.xxhash64("doc_id"), "doc_id"))
-        fresh = todo if links is None else todo.where("NOT main").join(done, "doc_id", "left_anti")
-        chosen = fresh.select("grp", "doc_id").withColumn("rank", rank).where(F.col("rank") <= pivots) \
-            .select("grp", "doc_id")
-        chosen = materialize(chosen, "pivots")
-        left = todo.join(counts, "grp").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")) \
-            .select("doc_id", "grp", "block", "items", cell.alias("cell"), F.lit(False).alias("is_pivot"))
-        right = todo.join(chosen, ["grp", "doc_id"]).join(counts, "grp") \
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-            .select("doc_id", "grp", "block", "items", cell.alias("cell"), F.lit(True).alias("is_pivot"))
-        found = left.unionByName(right).groupBy("cell").applyInPandas(_links(threshold), "a bigint, b bigint")
-        found = materialize(found, "links")
-        links = found if links is None else links.unionByName(found)
+        chosen = materialize(todo.where("NOT main").join(done, "doc_id", "left_anti").select("grp", "doc_id")
+                             .withColumn("rank", rank).where(F.col("rank") <= pivots).select("grp", "doc_id"), "pivots")
+        found = materialize(_compared(todo, chosen, threshold), "links")
+        first = links is None
+        links = found if first else links.unionByName(found)
         done = done.unionByName(chosen.select("doc_id"))
-        # A group is settled once it is one component, or all outside its largest one were pivots.
         labels = connected_components(links)
-        state = members.select("doc_id", "grp").join(labels, F.col("doc_id") == F.col("node"), "left") \
-            .select("doc_id", "grp", F.coalesce("component", "doc_id").alias("component"))
-        state = materialize(state, "state")
-        parts = state.groupBy("grp", "component").agg(F.count("*").alias("n"))
-        largest = parts.groupBy("grp").agg(
-            F.max_by("component", F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-        state = state.join(largest.where("parts > 1"), "grp").withColumn("main", F.col("component") == F.col("top"))
-        open_groups = materialize(
-            state.where("NOT main").join(done, "doc_id", "left_anti").select("grp").distinct(), "open")
-        if open_groups.isEmpty():
+        todo = _unsettled(members, labels, done)
+        if first and not todo.isEmpty():
+            # Most groups are copies of one text and settled by now.  What is left may be alike without being linked.
+            members = materialize(_regrouped(todo, threshold), "regrouped")
+            todo = _unsettled(members, labels, done)
+        if todo.isEmpty():
             return labels
-        todo = members.join(state.join(open_groups, "grp").select("doc_id", "main"), "doc_id")
-        pivots *= 8
+        pivots *= 1 if first else 8
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -184,6 +227,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     reachable over links) and kept (doc_id = component_id).  A text of one to four words is one
     shingle; an empty or null text has none and is linked with nothing.
     """
+    return settle(docs.sparkSession, "near-duplicates", lambda: _groups(docs, threshold))
+
+
+def _groups(docs: DataFrame, threshold: float) -> DataFrame:
     out = materialize(docs.select("doc_id", "text").mapInArrow(
         _sketched, "doc_id bigint, n_shingles bigint, mark bigint, bands array<bigint>"), "sketches")
     # Equal sets form one class; only its smallest document goes on.
@@ -193,8 +240,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     keys = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(keys.join(shared, "band").select("doc_id", "low"), "doc_id", "low")
-    members = docs.select("doc_id", "text").join(
-        candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")), "doc_id")
+    candidates = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
+    members = split_by_keys(docs.select("doc_id", "text"), candidates, "doc_id")[1].join(candidates, "doc_id")
     members = materialize(members.mapInArrow(_sets, "doc_id bigint, grp bigint, items binary"), "sets")
     labels = _verified_links(members, threshold)
     component = firsts.select("n_shingles", "mark", F.col("doc_id").alias("node")).join(labels, "node", "left") \

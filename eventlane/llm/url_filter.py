@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from eventlane.llm.sampling import bounded_sample
 
 ORDER = 5
+# Control characters are read as question marks: 0 and 1 mark where URLs begin and end.
+PRINTABLE = bytes(63 if k < 32 else k for k in range(256))
 # Name parts of hosts that carry gambling, adult, pill, advertising and spam pages.
 REJECTED_NAMES = ("casino", "poker", "bets", "jackpot", "lottery", "slots", "adult", "porn", "xxx", "escort",
                   "pills", "viagra", "cialis", "pharma", "ads", "track", "click", "popup", "spam", "warez", "payday")
@@ -42,7 +44,7 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
 
 def _codes(urls: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Character codes of all URLs, each after ORDER zeros; and where each URL's characters are."""
-    texts = [u.lower().encode("ascii", "replace") + b"\x01" for u in urls]
+    texts = [u.lower().encode("ascii", "replace").translate(PRINTABLE) + b"\x01" for u in urls]
     data = np.frombuffer(b"".join(b"\0" * ORDER + t for t in texts), np.uint8).astype(np.int64)
     data[(data >= 48) & (data <= 57)] = 48  # numbers in a path are all alike
     return data, np.flatnonzero(data)
@@ -111,7 +113,8 @@ def filter_urls(pages: DataFrame, fitted: tuple[tuple, float] | None, rules: dic
 
     `rules` map host/path prefixes to `allow` or `block`; the longest that fits decides.  Without one,
     the models do: score is the likelihood ratio minus the limit, and a positive one blocks.  A null
-    URL, one without `://`, and all URLs without models have score 0 and are allowed.
+    URL, one without `://`, and all URLs without models have score 0 and are allowed.  Repeated URLs get equal
+    verdicts, and long ones are read whole.
     """
     shared = pages.sparkSession.sparkContext.broadcast(fitted)
 

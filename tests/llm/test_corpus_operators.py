@@ -8,8 +8,10 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlane.llm import (boilerplate, decontamination, language, licenses, main_text, mixing, near_duplicates, quality,
                            repeats, url_filter)
@@ -67,6 +69,19 @@ def test_near_duplicates(docs, rows, threshold):
     assert got == {k: (len(sets[k]), least[k], least[k] == k) for k in sets}
 
 
+def test_template_pages_are_not_compared(spark):
+    rng = random.Random(6)
+    template = words(rng, 300)
+    texts = [" ".join([*template, *words(rng, 60)]) for _ in range(400)]  # about 0.7 alike
+    texts += [texts[7] + " more", texts[9] + " words at the end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 0.85).collect()}
+    assert got == {k: {400: 7, 401: 9}.get(k, k) for k in range(402)}
+    members = docs.selectExpr("doc_id", "0L grp", "text").mapInArrow(near_duplicates._sets, "doc_id bigint, grp bigint, items binary")
+    left = near_duplicates._regrouped(members, 0.85).collect()
+    assert {400: 7, 401: 9}.items() <= {r.doc_id: r.grp for r in left}.items() and len(left) < 20
+
+
 @pytest.mark.parametrize("together", [1000, 1])
 def test_repeats(docs, rows, together, monkeypatch):
     monkeypatch.setattr(repeats, "TOGETHER", together)
@@ -240,6 +255,29 @@ def test_boilerplate_goes_from_short_pages_but_copied_texts_stay(spark):
     assert got == {k: (f"own {k}", 1) if k < 12 else (text, 0) for k, text, _ in rows}
 
 
+def test_archive_site_does_not_hide_boilerplate(spark):
+    rows = [(k, f"a notice that all sites show\nown text {k}", f"site{k}") for k in range(12)]
+    rows += [(100 + k, text, "archive") for k, text, _ in rows]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").withColumn("n_lines", F.lit("x"))
+    got = boilerplate.remove_boilerplate(docs, 10)
+    assert got.columns == ["doc_id", "text", "source", "n_lines", "n_removed"]
+    assert {(r.doc_id, r.text, r.n_removed) for r in got.collect()} == {(k, f"own text {k % 100}", 1) for k, _, _ in rows}
+
+
+@pytest.mark.parametrize("limit", [2, 5, 9])
+def test_spread_lines_against_counts(spark, limit):
+    rng = random.Random(limit)
+    rows = [(rng.randrange(60), rng.choice([None, *range(limit + 3)]), rng.randrange(limit + 4)) for _ in range(1500)]
+    sites, texts = collections.defaultdict(set), collections.defaultdict(set)
+    for line, source, whole in rows:
+        if source is not None:
+            sites[line].add(source)
+            texts[line].add(whole)
+    lines = spark.createDataFrame(rows, "line bigint, source bigint, whole bigint").withColumn("source", F.col("source").cast("string"))
+    got = sorted(r.line for r in boilerplate.spread_lines(lines, limit).collect())
+    assert got == sorted(x for x in sites if min(len(sites[x]), len(texts[x])) >= limit)
+
+
 def test_language(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
     model = language.train(docs.where("doc_id % 5 <> 0"), 300)
@@ -265,6 +303,11 @@ def test_urls(spark):
     assert got[101:104] == [("", "", None, "allow"), ("", "", None, "allow"), ("a.example.net:80", "/en/x", "example.net:80/en/", "allow")]
     assert got[104] == ("b.example.net", "/en", "net/", "block") and got[105][:3] == ("org", "", None)
     assert url_filter.fit(labelled.where("NOT rejected")) is None
+    # Made-up URLs with control characters must not shift the scores of others.
+    odd = ["https://a.org/\x01/\x00x", *urls[:5], "\x01://\x01", *urls[5:9]]
+    alone = [url_filter.ratios(fitted[0], [u])[0] for u in odd]
+    assert url_filter.ratios(fitted[0], odd).tolist() == pytest.approx(alone)
+    assert url_filter.filter_urls(pages.limit(0), fitted, rules).isEmpty()
 
 
 def test_main_text(spark, data_root):
@@ -286,6 +329,19 @@ def test_elements_left_open_do_not_hide_the_article(before, inside):
     assert [text for _, text, _ in main_text.blocks(page)] == ["First part.", "Second part.", "End of it."]
 
 
+def test_table_without_end_tags():
+    row = "<tr><td class=a>one<td>two<tr><th>three<td><p>four"
+    page = f"<body><table><tbody>{row * 20000}<tbody><tr><td>five</table><dl><dt>six<dd>seven<dt>eight</dl><ul><li>nine<ul><li>ten</ul><li>last</ul>"
+    started = time.time()
+    found = main_text.blocks(page)
+    assert len(page) > 1000000 and time.time() - started < 20
+    assert [t for _, t, _ in found] == ["one", "two", "three", "four"] * 20000 + ["five", "six", "seven", "eight", "nine", "ten", "last"]
+    around = ("body", "table", "tbody", "tr")
+    assert [p for p, _, _ in found[-11:-6]] == [(*around, "td", "a"), (*around, "td"), (*around, "th"), (*around, "td", "p"), (*around, "td")]
+    assert [p for p, _, _ in found[-3:]] == [("body", "ul", "li")] * 3
+    assert len(main_text.blocks("<div class=x>a" * 100000)) == 100000
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
