@@ -11,43 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.llm import boilerplate, decontamination, mixing, near_duplicates, quality
-from eventlane.session import configure, materialize
+from eventlane.operators.joins import split_by_keys, without_keys
+from eventlane.session import configure, materialize, settle
 from eventlane.sources.tables import table_path
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """docs without those whose doc_id is in `gone`; documents without a doc_id stay."""
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the learned quality rules keep."""
-    counts = materialize(quality.text_counts(docs), "counts")
-    judged = quality.judge_quality(counts, spark.read.parquet(table_path(data_dir, "labels")))
-    return _without(docs, judged.where("NOT kept"))
+
+    def rejected() -> DataFrame:
+        counts = materialize(quality.text_counts(docs), "counts")
+        judged = quality.judge_quality(counts, spark.read.parquet(table_path(data_dir, "labels")))
+        return judged.where("NOT kept").select("doc_id")
+
+    return without_keys(docs, settle(spark, "rejected", rejected), "doc_id")
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that many sources carry."""
-    cleaned = boilerplate.remove_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own = {c: f"_{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    cleaned = boilerplate.remove_boilerplate(docs.withColumnsRenamed(own)).drop("n_lines", "n_removed")
+    return cleaned.withColumnsRenamed({v: k for k, v in own.items()}) \
+        .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs, 0.8).where("NOT kept"))
+    copies = near_duplicates.near_duplicates(docs, 0.8).where("NOT kept").select("doc_id")
+    return without_keys(docs, copies, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    return _without(docs, decontamination.leaked_documents(docs, spark.read.parquet(table_path(data_dir, "benchmark"))))
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    leaks = settle(spark, "leaks", lambda: decontamination.leaked_documents(docs, items).select("doc_id"))
+    return without_keys(docs, leaks, "doc_id")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the mix, with their size in words and the number of times they are taken."""
-    taken = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("size").alias("size"), F.max("copies").alias("copies"))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, "size", "copies")
+    """Documents in the mix, with their `size` in words and `copies`, the number of times they are taken.
+
+    These two replace columns of the same name.
+    """
+    taken = settle(spark, "taken", lambda: mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(
+        F.max("size").alias("size"), F.max("copies").alias("copies")))
+    _, possible = split_by_keys(docs.drop("size", "copies"), taken, "doc_id")
+    taken = taken.withColumnRenamed("doc_id", "_id")
+    return possible.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 STAGES = [
@@ -60,8 +70,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.  Each stage's scratch tables go once its result is written."""
     docs = configure(spark).read.parquet(table_path(data_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        docs = settle(spark, name, lambda stage=stage, docs=docs: stage(spark, docs, data_dir))
     return docs
