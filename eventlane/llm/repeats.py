@@ -8,7 +8,9 @@ suffixes would show that, but would need a row per byte.  Grouping phrases needs
   equal text is cut in the same way wherever it stands.
 * Phrases are sorted by trigger and content.  All but the first of equal phrases are repeated whole.
 * Different phrases around one trigger are the dictionary entries that may still share strings, where
-  a copied passage begins or ends.  Only their suffixes, cut to LENGTH bytes, are sorted.
+  a copied passage begins or ends.  A string holds its trigger and, before or after it, at least SIDE
+  further bytes, so phrases are split into these two sides, and sides that occur once drop out.  Of the
+  others, the suffixes, cut to LENGTH bytes, are grouped.
 
 Equal strings have equal triggers, so nothing is missed.  Contents are compared by 64-bit hashes.
 """
@@ -25,17 +27,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlane.llm.words import chunks, mix, prefix_hashes, span_hashes
-from eventlane.session import materialize
+from eventlane.operators.joins import join_totals, split_by_keys
+from eventlane.session import materialize, settle
 
 LENGTH, TRIGGER = 100, 24
 STEPS = LENGTH - TRIGGER + 1
+SIDE = (LENGTH - TRIGGER) // 2
 PIECE = 1 << 19
-# Up to so many phrases around one trigger are compared in one task.
-TOGETHER = 1000
 
 
 def _phrases(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Start, number of strings, trigger and content hash of each phrase.
+    """Start, number of strings, trigger, its distance from the start and content hash of each phrase.
 
     text: the bytes of several documents; ends: for each byte, where its document ends.
     """
@@ -56,7 +58,7 @@ def _phrases(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, .
             continue
         new = np.flatnonzero((np.diff(whole, prepend=-9) != 1) | (np.diff(trigger[whole], prepend=-9) != 0))
         start, n = whole[new], np.diff(np.append(new, len(whole)))
-        yield start + at, n, window[trigger[start]], mix(span_hashes(prefix, start, start + n + LENGTH - 1))
+        yield start + at, n, window[trigger[start]], trigger[start] - start, mix(span_hashes(prefix, start, start + n + LENGTH - 1))
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +74,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = list(_phrases(data, ends))
         if not found:
             continue
-        start, n, trigger, content = (np.concatenate(x) for x in zip(*found))
+        start, n, trigger, distance, content = (np.concatenate(x) for x in zip(*found))
         doc = np.searchsorted(bounds, start, "right") - 1
         start -= bounds[doc]
         ids = part.column("doc_id").take(pa.array(doc))
@@ -84,9 +86,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))
         again[order] = (own[first] != own) | (start[order][first] != start[order])
         trigger = np.where(again, mix(trigger + start.astype(np.uint64) * np.uint64(977) + content), trigger)
-        # Start, number of strings and `again` share a number: these rows are most of what is shuffled.
+        # Start, distance, number of strings and `again` share a number: these rows are most of what is shuffled.
         yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(start << 8 | n << 1 | again), pa.array(trigger.view(np.int64)),
+            [ids, pa.array(start << 15 | distance << 8 | n << 1 | again), pa.array(trigger.view(np.int64)),
              pa.array(content.view(np.int64))], ["doc_id", "place", "trigger", "content"])
 
 
@@ -97,68 +99,47 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [part.column("doc_id"), pa.array([zlib.compress(t, 1) for t in texts], pa.binary())], ["doc_id", "text"])
 
 
-def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the given phrases."""
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The two sides of the given phrases: those of its strings with SIDE bytes before the trigger, and all others.
+
+    A side's key is the hash of what its strings have in common: the trigger and SIDE bytes before or after it.
+    """
     for part, texts in chunks(batches):
-        rows = []
+        rows, at, size = [], [], 0
         for doc_id, packed, phrases in zip(part.column("doc_id").to_pylist(), texts, part.column("phrases").to_pylist()):
             text = zlib.decompress(packed)
-            rows += [(doc_id, p["start"], p["trigger"], p["many"], text[p["start"] : p["start"] + p["n"] + LENGTH - 1])
-                     for p in phrases]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()))],
-            ["doc_id", "start", "trigger", "many", "bytes"])
-
-
-def _strings(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start and hash of every string in the phrases of a batch."""
-    texts = part.column("bytes").to_pylist()
-    n = np.array([len(t) - LENGTH + 1 for t in texts])
-    row = np.repeat(np.arange(len(n)), n)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    keys = []
-    for at in range(0, len(texts), 2000):
-        own = texts[at : at + 2000]
-        first = np.cumsum([0, *map(len, own)])[:-1]
-        spots = np.repeat(first, n[at : at + 2000]) + step[(row >= at) & (row < at + 2000)]
-        keys.append(mix(span_hashes(prefix_hashes(np.frombuffer(b"".join(own), np.uint8)), spots, spots + LENGTH)))
-    return row, step + part.column("start").to_numpy()[row], np.concatenate(keys)
+            for p in phrases:
+                trigger, start, end = p["start"] + p["distance"], p["start"], p["start"] + p["n"]
+                middle = min(end, max(start, trigger - SIDE + 1))  # the first string with fewer bytes before the trigger
+                for first, last, common in ((start, middle, trigger - SIDE), (middle, end, trigger)):
+                    if first < last:
+                        rows.append((doc_id, first, text[first : last + LENGTH - 1]))
+                        at.append(size + common - first)
+                        size += last - first + LENGTH - 1
+        if rows:
+            doc_id, start, side = zip(*rows)
+            at = np.array(at)
+            key = mix(span_hashes(prefix_hashes(np.frombuffer(b"".join(side), np.uint8)), at, at + TRIGGER + SIDE))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(key.view(np.int64)), pa.array(side, pa.binary())],
+                ["doc_id", "start", "key", "bytes"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in batches:
-        if part.num_rows:
-            row, start, key = _strings(part)
+    """Start and hash of every string in the given sides."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2000):
+            part = batch.slice(at, 2000)
+            texts = part.column("bytes").to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            n, first = sizes - LENGTH + 1, np.cumsum(sizes) - sizes
+            row = np.repeat(np.arange(len(n)), n)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            spots = first[row] + step
+            key = mix(span_hashes(prefix_hashes(np.frombuffer(b"".join(texts), np.uint8)), spots, spots + LENGTH))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(key.view(np.int64))],
-                ["doc_id", "start", "string"])
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorts the strings of phrases that come in order of trigger; returns those that also start earlier."""
-    def settle(rows: pa.Table) -> pa.RecordBatch:
-        row, start, key = _strings(rows)
-        doc = rows.column("doc_id").fill_null(-(1 << 63)).to_numpy()[row]
-        order = np.lexsort((start, doc, key))
-        new = np.append(True, key[order][1:] != key[order][:-1])
-        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        again = order[(doc[first] != doc[order]) | (start[first] != start[order])]
-        return pa.RecordBatch.from_arrays(
-            [rows.column("doc_id").take(pa.array(row[again])).combine_chunks(), pa.array(start[again])], ["doc_id", "start"])
-
-    waiting = None
-    for part in batches:
-        rows = pa.Table.from_batches([part])
-        rows = rows if waiting is None else pa.concat_tables([waiting, rows])
-        if not rows.num_rows:
-            continue
-        trigger = rows.column("trigger").to_numpy()
-        last = int(np.flatnonzero(trigger != trigger[-1])[-1]) + 1 if (trigger != trigger[-1]).any() else 0
-        if last:
-            yield settle(rows.slice(0, last))
-        waiting = rows.slice(last)
-    if waiting is not None and waiting.num_rows:
-        yield settle(waiting)
+                [part.column("doc_id").take(pa.array(row)), pa.array(step + part.column("start").to_numpy()[row]),
+                 pa.array(key.view(np.int64))], ["doc_id", "start", "string"])
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
@@ -189,30 +170,31 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id, or the same document and an earlier start.
     """
+    return settle(docs.sparkSession, "repeats", lambda: _repeated_spans(docs))
+
+
+def _repeated_spans(docs: DataFrame) -> DataFrame:
     spot = F.struct("doc_id", "start")
     phrases = docs.select("doc_id", "text").mapInArrow(
         _parsed, "doc_id bigint, place bigint, trigger bigint, content bigint").repartition("trigger")
-    phrases = phrases.select("doc_id", "trigger", "content", F.shiftright("place", 8).alias("start"),
-                             F.expr("cast(shiftright(place, 1) & 127 as int)").alias("n"), F.expr("place & 1 = 1").alias("again"))
+    phrases = phrases.select(
+        "doc_id", "trigger", "content", F.shiftright("place", 15).alias("start"), F.expr("cast(shiftright(place, 8) & 127 as int)").alias("distance"),
+        F.expr("cast(shiftright(place, 1) & 127 as int)").alias("n"), F.expr("place & 1 = 1").alias("again"))
     phrase, trigger = Window.partitionBy("trigger", "content"), Window.partitionBy("trigger")
     phrases = phrases.withColumn("again", F.col("again") | (F.min(spot).over(phrase) < spot)) \
-        .withColumn("shared", F.min("content").over(trigger) != F.max("content").over(trigger)) \
-        .withColumn("many", F.count("*").over(trigger) > TOGETHER)
-    phrases = materialize(
-        phrases.where("again OR shared").select("doc_id", "start", "n", "again", "trigger", "many"), "phrases")
+        .withColumn("shared", F.min("content").over(trigger) != F.max("content").over(trigger))
+    phrases = materialize(phrases.where("again OR shared").select("doc_id", "start", "n", "again", "distance"), "phrases")
 
-    border = phrases.where("NOT again").select("doc_id", F.struct("start", "n", "trigger", "many").alias("p")).distinct() \
+    border = phrases.where("NOT again").select("doc_id", F.struct("start", "n", "distance").alias("p")).distinct() \
         .groupBy("doc_id").agg(F.collect_list("p").alias("phrases"))
     texts = docs.select("doc_id", "text").mapInArrow(_packed, "doc_id bigint, text binary").alias("d").join(
         border.alias("b"), F.col("d.doc_id").eqNullSafe(F.col("b.doc_id"))).select("d.doc_id", "text", "phrases")
-    borders = materialize(texts.mapInArrow(
-        _borders, "doc_id bigint, start bigint, trigger bigint, many boolean, bytes binary"), "borders")
-    few = borders.where("NOT many").repartition("trigger").sortWithinPartitions("trigger") \
-        .mapInArrow(_compared, "doc_id bigint, start bigint")
-    # A trigger with very many phrases is split by string, so that no task gets them all.
-    strings = borders.where("many").mapInArrow(_suffixes, "doc_id bigint, start bigint, string bigint").repartition("string")
-    strings = strings.withColumn("again", F.min(spot).over(Window.partitionBy("string")) < spot).where("again") \
-        .select("doc_id", "start").unionByName(few)
+    sides = materialize(texts.mapInArrow(_sides, "doc_id bigint, start bigint, key bigint, bytes binary"), "sides")
+    common = materialize(sides.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "common")
+    strings = materialize(join_totals(split_by_keys(sides, common, "key")[1], common, "key").select("doc_id", "start", "bytes")
+                          .mapInArrow(_suffixes, "doc_id bigint, start bigint, string bigint"), "strings")
+    firsts = materialize(strings.groupBy("string").agg(F.min(spot).alias("first"), F.count("*").alias("n")).where("n > 1"), "firsts")
+    strings = join_totals(strings, firsts, "string").where(F.col("first") < spot)
     # Neighbouring strings become one range.
     line = Window.partitionBy("doc_id").orderBy("start")
     runs = strings.select("doc_id", "start").distinct().withColumn("run", F.col("start") - F.row_number().over(line)) \

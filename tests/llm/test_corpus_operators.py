@@ -82,9 +82,9 @@ def test_template_pages_are_not_compared(spark):
     assert {400: 7, 401: 9}.items() <= {r.doc_id: r.grp for r in left}.items() and len(left) < 20
 
 
-@pytest.mark.parametrize("together", [1000, 1])
-def test_repeats(docs, rows, together, monkeypatch):
-    monkeypatch.setattr(repeats, "TOGETHER", together)
+@pytest.mark.parametrize("hot", [1 << 16, 1])
+def test_repeats(docs, rows, hot, monkeypatch):
+    monkeypatch.setattr("eventlane.operators.joins.HOT_KEYS", hot)
     seen, want = set(), {}
     for k, text, *_ in rows:
         data = (text or "").encode()
