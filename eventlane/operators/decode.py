@@ -53,6 +53,12 @@ def key_event_id(parsed_key="_k") -> Column:
     return F.when(is_object(k), long_at(k, "id"))
 
 
+def event_columns(value: str, event: str) -> list[Column]:
+    """The typed fields of a parsed value and of its `event` object, `timestamp` as timestamp_text."""
+    return [_typed(value, n, t).alias(n) for n, t in TOP_FIELDS] + [
+        _typed(event, n, t).alias("timestamp_text" if n == "timestamp" else n) for n, t in EVENT_FIELDS]
+
+
 def flatten_events(records: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
     """One flat, typed row per raw-topic record whose value is a JSON object.
 
@@ -69,11 +75,7 @@ def flatten_events(records: DataFrame, topic: str = RAW_TOPIC) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         key_event_id().alias("event_id"),
     ]
-    cols += [_typed("_v", n, t).alias(n) for n, t in TOP_FIELDS]
-    for n, t in EVENT_FIELDS:
-        name = "timestamp_text" if n == "timestamp" else n
-        cols.append(_typed("_ev", n, t).alias(name))
-    flat = r.select(*cols)
+    flat = r.select(*cols, *event_columns("_v", "_ev"))
     flat = flat.withColumn("event_time", parse_event_time("timestamp_text"))
     return flat.withColumn("event_date", F.to_date("event_time"))
 

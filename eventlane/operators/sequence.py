@@ -165,3 +165,20 @@ def ordered_segments(df: DataFrame, keys, order, previous, starts, name: str = "
     base = F.when(F.col("_key").eqNullSafe(F.col("_first_key")), F.coalesce("_carry", F.lit(0))).otherwise(0)
     t = t.withColumn(name, F.col("_rs") + base)
     return t.drop("_rid", "_piece", "_key", "_start", "_rs", "_R", "_B", "_first_key", "_carry")
+
+
+def carry_last(df: DataFrame, keys, order, value: str, name: str) -> DataFrame:
+    """Add `name`: the last non-null `value` of the same key up to and including each row, in `order`."""
+    t = ordered_pieces(df, keys, order).withColumn("_key", F.struct(*[F.col(k) for k in _names(keys)]))
+    upto = Window.partitionBy("_piece", "_key").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("_own", F.last(value, ignorenulls=True).over(upto))
+    pieces = t.groupBy("_piece").agg(F.min_by("_key", "_rid").alias("_first_key"), F.max_by("_key", "_rid").alias("_last_key"),
+                                     F.max_by("_own", "_rid").alias("_last"))
+    # A key may span pieces in which it has no value at all.
+    by_key = Window.partitionBy("_last_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0)
+    pieces = pieces.withColumn("_last", F.last("_last", ignorenulls=True).over(by_key))
+    pieces = pieces.withColumn("_pp", F.lag(F.struct("_last_key", "_last")).over(Window.orderBy("_piece")))
+    carry = pieces.select("_piece", "_first_key", F.when(F.col("_pp._last_key").eqNullSafe(F.col("_first_key")), F.col("_pp._last")).alias("_carry"))
+    t = t.join(F.broadcast(carry), "_piece", "left")
+    found = F.coalesce("_own", F.when(F.col("_key").eqNullSafe(F.col("_first_key")), F.col("_carry")))
+    return t.withColumn(name, found).drop("_rid", "_piece", "_key", "_own", "_first_key", "_carry")

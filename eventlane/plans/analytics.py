@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.operators import analytics as A
+from eventlane.operators import attribution as T
 from eventlane.operators import graph as G
+from eventlane.operators import restated as R
 from eventlane.operators import search as S
 from eventlane.operators import sessions as SS
 from eventlane.operators.propensity import purchase_propensity as _propensity
 from eventlane.plans.common import raw_events, records
+from eventlane.session import scratch_path
 from eventlane.sources.tables import read_table
 
 
@@ -158,3 +161,20 @@ def bot_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def package_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per package id: time from its earliest event to its last arrival on the raw topic."""
     return A.package_latency(raw_events(spark, data_dir))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase of a known customer: the outside site that last sent them, and when."""
+    return T.purchase_attribution(raw_events(spark, data_dir))
+
+
+def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term: products shown, those then clicked within a day, and their mean position."""
+    return T.search_click_through(raw_events(spark, data_dir))
+
+
+def restated_daily_metrics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the daily summary at `path` up to date; returns all its versions, one per arrival date and event date."""
+    path = path or scratch_path(spark, "daily_summary")
+    R.load_arrivals(raw_events(spark, data_dir), path)
+    return R.restatements(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlane.operators import lines as L
 from eventlane.operators import packaging as P
 from eventlane.operators.decode import normalize_field_names as _normalize
+from eventlane.operators.landing import land_events, landed_events
 from eventlane.session import scratch_path
 from eventlane.sources.tables import read_table
 from eventlane.sources.topics import path_exists
@@ -87,10 +88,22 @@ def replay_packages(spark: SparkSession, data_dir: str, path: str | None = None,
     P.package_requests(released).write.parquet(f"{path}/runs/{run}/requests")
     out["rejects"].write.parquet(f"{path}/runs/{run}/rejects")
     L.offset_errors(lines, state).write.parquet(f"{path}/runs/{run}/offset_errors")
-    P.next_offsets(lines, state, released).write.mode("append").parquet(f"{path}/offsets")
+    # A source with an unreadable offset keeps its saved text, and so stays held back.
+    P.next_offsets(lines, state, released).where("offset IS NOT NULL").write.mode("append").parquet(f"{path}/offsets")
     return released
 
 
+def landing_to_lake(spark: SparkSession, data_dir: str, path: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Package, check, publish and store the landing files' events; returns every sent object with its status.
+
+    A later call with the same path sends only packages that have become full since.  `lines` may come from
+    `read_event_lines`; the default is the table of lines.
+    """
+    path = path or scratch_path(spark, "landing")
+    land_events(spark, _lines(spark, data_dir) if lines is None else lines, path)
+    return landed_events(spark, path)
+
+
 def normalize_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Object lines with user-agent / customer-id spellings repaired."""
     objects, _ = L.split_lines(_lines(spark, data_dir))
