@@ -9,7 +9,7 @@ combines partially per task, so one endless bot session is no hot spot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlane.operators.sequence import ordered_segments
@@ -80,3 +80,29 @@ def approx_session_quantiles(flat: DataFrame, accuracy: int = 10000,
         "session_date", "sessions",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def session_paths(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session: session_date and path, its event types in order up to the first purchase.
+
+    Each hour of a session is put in order by itself, so even an endless session is sorted by many tasks.
+    """
+    ev = session_events(flat, gap_seconds)
+    upto = lambda types: F.when(F.array_position(types, "purchase") > 0, F.slice(types, 1, F.array_position(types, "purchase").cast("int"))).otherwise(types)
+    in_order = F.array_sort(F.collect_list(F.struct(*EVENT_ORDER, "type")))
+    hours = ev.groupBy("customer_id", "session_no", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.min("event_time").alias("start"), F.transform(in_order, lambda e: e["type"]).alias("types"))
+    whole = hours.groupBy("customer_id", "session_no").agg(
+        F.min("start").alias("start"), F.array_sort(F.collect_list(F.struct("hour", upto(F.col("types")).alias("types")))).alias("hours"))
+    return whole.select(F.to_date("start").alias("session_date"), upto(F.flatten(F.transform("hours", lambda h: h["types"]))).alias("path"))
+
+
+def session_funnel_paths(flat: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per session date and distinct path: sessions, whether they bought, and the path's rank that day (ties share one)."""
+    paths = session_paths(flat, gap_seconds).groupBy("session_date", "path").agg(F.count("*").alias("sessions"))
+    # Ranks come from how many paths a day has of each count, not from a window over all its paths.
+    more = Window.partitionBy("session_date").orderBy(F.desc("sessions")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = paths.groupBy("session_date", "sessions").agg(F.count("*").alias("paths")) \
+        .select("session_date", "sessions", (F.coalesce(F.sum("paths").over(more), F.lit(0)) + 1).alias("rank"))
+    bought = F.coalesce(F.element_at("path", -1) == "purchase", F.lit(False))
+    return paths.join(ranks, ["session_date", "sessions"]).select("session_date", "path", "sessions", bought.alias("bought"), "rank")

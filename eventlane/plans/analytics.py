@@ -178,3 +178,8 @@ def restated_daily_metrics(spark: SparkSession, data_dir: str, path: str | None
     path = path or scratch_path(spark, "daily_summary")
     R.load_arrivals(raw_events(spark, data_dir), path)
     return R.restatements(spark, path)
+
+
+def session_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session date: how common each sequence of event types is, up to the first purchase."""
+    return SS.session_funnel_paths(raw_events(spark, data_dir))

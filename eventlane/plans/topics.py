@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlane.operators import decode as D
+from eventlane.operators import redrive as R
 from eventlane.operators import topics as T
 from eventlane.plans.common import raw_events, records, topic_log
 from eventlane.session import configure, scratch_path
@@ -77,3 +78,13 @@ def scan_topic(spark: SparkSession, data_dir: str, start: str = "2024-03-10 00:0
                end: str = "2024-03-11 00:00:00") -> DataFrame:
     """Raw-topic records in a record-time range (UTC)."""
     return T.scan_topic(records(spark, data_dir), RAW_TOPIC, start, end)
+
+
+def redrive_dead_letters(spark: SparkSession, data_dir: str, path: str | None = None, log: TopicLog | None = None) -> DataFrame:
+    """Repair the dead letters' keys and publish those that now pass to the raw topic of `log`; returns every outcome.
+
+    A later call with the same path handles only new dead letters.
+    """
+    path = path or scratch_path(spark, "redrive")
+    R.redrive_dead_letters(records(spark, data_dir), path, log or TopicLog.parquet(f"{path}/topics"))
+    return R.redriven(spark, path)
