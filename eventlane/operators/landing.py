@@ -23,7 +23,7 @@ OFFSETS = "source string, offset bigint, packages bigint, run string"
 
 
 def full_packages(lines: DataFrame, progress: DataFrame, size: int = PACKAGE_SIZE) -> DataFrame:
-    """The objects of all packages that are full and not yet sent: source, line_no, package_no, pos, package_id, element.
+    """The objects of all packages that are full and not yet sent: source, line_no, package_no, pos, package_id, event_id, element.
 
     progress: per source the first line that was not sent and the number of packages before it.  element is
     the object's JSON text with its package_id, which is source#package_no.
@@ -36,7 +36,7 @@ def full_packages(lines: DataFrame, progress: DataFrame, size: int = PACKAGE_SIZ
     numbered = numbered.withColumn("package_no", F.col("package_no") + F.col("sent"))
     package_id = F.concat("source", F.lit("#"), F.col("package_no").cast("string"))
     return numbered.select("source", "line_no", "package_no", F.col("pos_in_package").alias("pos"), package_id.alias("package_id"),
-                           json_text(stamp_value("parsed", package_id)).alias("element"))
+                           long_at("parsed", "id").alias("event_id"), json_text(stamp_value("parsed", package_id)).alias("element"))
 
 
 def _checked(packages: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from eventlane.operators import graph as G
 from eventlane.operators import restated as R
 from eventlane.operators import search as S
 from eventlane.operators import sessions as SS
+from eventlane.operators import similar as SP
 from eventlane.operators.propensity import purchase_propensity as _propensity
 from eventlane.plans.common import raw_events, records
 from eventlane.session import scratch_path
@@ -183,3 +184,8 @@ def restated_daily_metrics(spark: SparkSession, data_dir: str, path: str | None
 def session_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session date: how common each sequence of event types is, up to the first purchase."""
     return SS.session_funnel_paths(raw_events(spark, data_dir))
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products most alike by shared customers."""
+    return SP.similar_products(raw_events(spark, data_dir))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_dicts
-from eventlane.operators import attribution, restated
+from eventlane.operators import attribution, restated, similar
 from eventlane.operators.search import _fold_one
 from eventlane.plans.common import raw_events
 
@@ -120,3 +120,20 @@ def test_no_events(spark, small_dir, tmp_path):
     restated.load_arrivals(none, f"{tmp_path}/x")
     assert restated.restatements(spark, f"{tmp_path}/x").isEmpty()
     assert attribution.purchase_attribution(none).isEmpty() and attribution.search_click_through(none).isEmpty()
+
+
+@pytest.mark.parametrize("together", [128, 3])
+def test_similar_products(spark, monkeypatch, together):
+    rng = random.Random(together)
+    monkeypatch.setattr(similar.common_customers, "__defaults__", (together,))
+    rows = [(rng.choice([None, 1, *range(12)]), rng.choice([None, *range(30)])) for _ in range(300)] + [(99, p) for p in range(40)] + [(98, 500)]
+    audience = collections.defaultdict(set)
+    for customer, product in rows:
+        if None not in (customer, product):
+            audience[product].add(customer)
+    want = []
+    for a, own in audience.items():
+        alike = sorted((-len(own & x) / len(own | x), b, len(own & x)) for b, x in audience.items() if b != a and own & x)
+        want += [(a, k, b, n, -s) for k, (s, b, n) in enumerate(alike[:10], 1)]
+    got = similar.similar_products(spark.createDataFrame(rows, "customer_id bigint, product bigint"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)

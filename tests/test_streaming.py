@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_dicts, read_rows
@@ -15,6 +16,7 @@ from eventlane.operators.decode import flatten_events
 from eventlane.plans import analytics, streams
 from eventlane.sources.tables import read_table
 from eventlane.sources.topics import RAW_TOPIC, TopicLog
+from eventlane.streaming import packages as PK
 from eventlane.streaming import sinks as K
 from eventlane.streaming import stateful as ST
 from eventlane.streaming.ingest import ingest_to_lake
@@ -124,17 +126,36 @@ def test_package_stream_matches_batch(spark, mid_dir):
         lines.where((F.col("line_no") >= lo) & (F.col("line_no") < hi)).write.parquet(f"{root}/in/{lo}")
         s = spark.readStream.schema("source string, line_no bigint, value string") \
             .option("recursiveFileLookup", "true").parquet(f"{root}/in")
-        rel = ST.package_stream(s)
-        q = rel.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/k") \
-            .trigger(availableNow=True).start()
-        K.finish(q)
-    got = {(r["source"], r["line_no"]): (r["package_no"], r["event_id"]) for r in as_dicts(spark.read.parquet(f"{root}/out"))}
+        K.finish(PK.package_stream(s, f"{root}/out", f"{root}/k"))
+    rows = as_dicts(PK.released_packages(spark, f"{root}/out"))
+    got = {(r["source"], r["line_no"]): (r["package_no"], r["event_id"]) for r in rows}
+    assert len(got) == len(rows) and len({r["package_id"] for r in rows}) * P.PACKAGE_SIZE == len(rows)
+    ends = {}
+    for r in rows:
+        ends[r["source"]] = max(ends.get(r["source"], 0), r["line_no"] + 1)
+    assert {r.source: r.offset for r in PK.committed_offsets(spark, f"{root}/out").collect()} == ends
     empty = spark.createDataFrame([], "source string, state_text string, saved_at timestamp")
     batch = P.replay_packages(lines, empty)["released"]
     expected = {(r["source"], r["line_no"]): (r["package_no"], r["event_id"]) for r in as_dicts(batch)}
     assert got == expected
 
 
+def test_package_stream_repeats_no_batch(spark, tmp_path, monkeypatch):
+    """Stops before a batch is noted, and after it is noted but before the stream knows."""
+    lines = spark.range(95).selectExpr("'a' source", "id line_no", """'{"id":' || id || '}' value""")
+    stream = lambda: spark.readStream.schema("source string, line_no bigint, value string").parquet(f"{tmp_path}/in")
+    note = PK.Ledger.note
+    for part, stop in enumerate([lambda *a: 1 / 0, lambda *a: note(*a) or 1 / 0]):
+        lines.where(F.floor(F.col("line_no") / 48) == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        with monkeypatch.context() as m:
+            m.setattr(PK.Ledger, "note", stop)
+            with pytest.raises(Exception):
+                K.finish(PK.package_stream(stream(), f"{tmp_path}/out", f"{tmp_path}/k", 10))
+        K.finish(PK.package_stream(stream(), f"{tmp_path}/out", f"{tmp_path}/k", 10))
+    rows = PK.released_packages(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.line_no, r.package_no, r.event_id) for r in rows) == [(k, k // 10, k) for k in range(90)]
+
+
 def test_event_lines_from_text_files(spark):
     from eventlane.sources.lines import read_event_lines
 
