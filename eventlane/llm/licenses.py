@@ -9,6 +9,7 @@ higher priority, is dropped.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,19 +134,36 @@ def gate() -> str:
     return "(?i)" + "|".join([*needed, f"{UNDER}({'|'.join(tags)})"]).replace(" ", GAP)
 
 
+# Matches are placed in blocks of this size.  Spark copies what an aggregation over an array carries at every
+# step, so a list that grows with each match would take time in the square of their number.
+BLOCK = 64
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _places(text: Column, rule: Column) -> Column:
     """Where a rule matches: an array of (start, -end, -priority, label)."""
-    found, between = F.regexp_extract_all(text, rule["pattern"], F.lit(0)), F.split(text, rule["pattern"], -1)
+    # One step per match: its length, and that with the text skipped before it.  The text after the last match is no step.
+    steps = F.filter(F.zip_with(F.split(text, rule["pattern"], -1), F.regexp_extract_all(text, rule["pattern"], F.lit(0)),
+                                lambda gap, hit: F.struct(F.length(hit).alias("size"), (F.length(gap) + F.length(hit)).alias("step"))),
+                     lambda x: x["size"].isNotNull())
+
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, x: n + x["step"])
+
+    def in_block(block: Column, at: Column) -> Column:
+        ends = F.transform(block, lambda x, k: F.struct((at + total(F.slice(block, 1, k + 1))).alias("end"), x["size"].alias("size")))
+        return F.transform(ends, lambda x: F.struct((x["end"] - x["size"]).alias("start"), (-x["end"]).alias("end"),
+                                                    (-rule["rank"]).alias("rank"), rule["label"].alias("label")))
 
-    def add(done: Column, k: Column) -> Column:
-        start = done["at"] + F.length(F.get(between, k))
-        end = start + F.length(F.get(found, k))
-        place = F.struct(start.alias("start"), (-end).alias("end"), (-rule["rank"]).alias("rank"), rule["label"].alias("label"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(place)).alias("out"))
+    def in_blocks(blocks: Column) -> Column:
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + total(block))))
+        return F.flatten(F.array_compact(F.zip_with(blocks, begins, in_block)))
 
-    none = F.array().cast("array<struct<start: int, end: int, rank: int, label: string>>")
-    return F.aggregate(F.filter(F.sequence(F.lit(0), F.size(found)), lambda k: k < F.size(found)),
-                       F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda done: done["out"])
+    return _once(_once(steps, lambda x: F.transform(F.sequence(F.lit(0), F.size(x), F.lit(BLOCK)), lambda i: F.slice(x, i + 1, BLOCK))), in_blocks)
 
 
 def _detected(text: Column) -> Column:

@@ -189,6 +189,28 @@ def test_licenses(spark):
     assert len(licenses.signature_rules()) > 200
 
 
+def test_license_places_against_brute_force(spark):
+    rng = random.Random(5)
+    names = ["mit license", "gnu general public license version 2", "apache license 2 0", "licensed under the mit license", "word", "license", "bsd 3 clause"]
+    texts = [" ".join(rng.choice(names) for _ in range(n)) for n in (1, 2, 5, 30, 300, 2000)]
+    rules = licenses.signature_rules()
+
+    def detected(text: str) -> tuple[set[str], int]:
+        places = sorted((m.start(), -m.end(), -rank, label) for label, _, pattern, rank in rules for m in re.finditer(pattern, f" {text} "))
+        labels, best, until = set(), 0, 0
+        for _, end, rank, label in places:
+            if -end > until:
+                labels, best, until = labels | {label}, max(best, -rank), -end
+        return labels, best
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licenses.scan_licenses(docs).collect():
+        labels, best = detected(texts[row.doc_id])
+        base = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {texts[row.doc_id]} "}
+        assert row.labels == ",".join(sorted(labels | base))
+        assert row.score == ({3: 1.0, 2: 0.9, 1: 0.8}.get(best) or (0.6 if base else 0.0))
+
+
 def test_licenses_without_the_word_license(spark):
     texts = ["This program is released under the GPL v2.",
              "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
