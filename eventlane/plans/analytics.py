@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from eventlane.operators import analytics as A
 from eventlane.operators import attribution as T
 from eventlane.operators import graph as G
+from eventlane.operators import history as H
 from eventlane.operators import restated as R
 from eventlane.operators import search as S
 from eventlane.operators import sessions as SS
 from eventlane.operators import similar as SP
 from eventlane.operators.propensity import purchase_propensity as _propensity
+from eventlane.operators.topics import dedupe_raw_events
 from eventlane.plans.common import raw_events, records
 from eventlane.session import scratch_path
 from eventlane.sources.tables import read_table
@@ -189,3 +191,19 @@ def session_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the ten products most alike by shared customers."""
     return SP.similar_products(raw_events(spark, data_dir))
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's country and segment over time, while it was open."""
+    return H.account_history(read_table(spark, data_dir, "account_changes"))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue by day, country at the time and category, with every subtotal."""
+    return H.sales_cube(raw_events(spark, data_dir), dedupe_raw_events(records(spark, data_dir)),
+                        read_table(spark, data_dir, "products"), account_history(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers first seen on each day, how many come back on each later day."""
+    return H.retention_cohorts(raw_events(spark, data_dir))
