@@ -170,7 +170,7 @@ def _detected(text: Column) -> Column:
     """Labels and best priority of the detections that no other one contains."""
     rules = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("word"), F.lit(c).alias("pattern"), F.lit(d).alias("rank"))
                       for a, b, c, d in signature_rules()])
-    places = F.flatten(F.transform(F.filter(rules, lambda r: text.contains(r["word"])), lambda r: _places(text, r)))
+    places = F.flatten(F.transform(F.filter(rules, lambda r: text.contains(r["word"]) & F.rlike(text, r["pattern"])), lambda r: _places(text, r)))
 
     def keep(done: Column, x: Column) -> Column:
         # In order of start, then of falling length and priority, x is inside another if one before it ends no earlier.
