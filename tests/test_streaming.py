@@ -118,6 +118,18 @@ def test_lake_partitions_pruned(spark, small_dir):
     assert scan.count() == expected
 
 
+def test_changelog_state_partitions(spark, small_dir, tmp_path):
+    """A stream's state can have fewer partitions than the session's shuffles, which stay as they are."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    log = TopicLog.parquet(os.path.join(small_dir, "topic_records.parquet"))
+    counts = log.read_stream(spark, RAW_TOPIC).groupBy("partition").count()
+    K.finish(K.write_changelog(counts, f"{tmp_path}/changes", f"{tmp_path}/k", state_partitions=2))
+    assert len(glob.glob(f"{tmp_path}/k/state/0/[0-9]*")) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    got = {r.partition: r["count"] for r in K.read_changelog(spark, f"{tmp_path}/changes", ["partition"]).collect()}
+    assert got == {r.partition: r["count"] for r in log.read(spark, RAW_TOPIC).groupBy("partition").count().collect()}
+
+
 def test_package_stream_matches_batch(spark, mid_dir):
     root = tempfile.mkdtemp(prefix="pkgstream-")
     lines = read_table(spark, mid_dir, "event_lines")
