@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from eventlane.llm.words import chunks, mix, word_hashes
 from eventlane.operators.components import connected_components
-from eventlane.operators.joins import join_totals, split_by_keys
+from eventlane.operators.joins import join_totals, split_by_keys, without_keys
 from eventlane.session import materialize, settle
 
 SHINGLE = 5
 BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
-PIVOTS = 32
+# Pivots of a group in the first round, which settles most groups, and in the one after it.
+PIVOTS, MORE_PIVOTS = 32, 1024
 # Documents of one group that are compared in one call, and documents of all groups in one task.
 BLOCK_DOCUMENTS, CELL_DOCUMENTS = 256, 1024
 
@@ -149,19 +150,21 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _regrouped(members: DataFrame, threshold: float) -> DataFrame:
     """Cuts groups into parts that no link can cross.
 
-    Of a linked pair's shingles at least `threshold` are common to both, so both have one in common among the rarest
-    others and one more.  Documents without such a shingle in common with any other of their group drop out.
+    Sort each document's shingles from the rarest in the group to the most frequent.  All that a linked pair has in common
+    comes from its first common shingle on, so in both documents enough shingles for a link must follow there.  Only such
+    shingles connect documents.  Those without one in common with any other of their group drop out.
     """
     each = members.select("doc_id", "grp", "items").mapInArrow(_lists, "doc_id bigint, grp bigint, shingles array<bigint>") \
         .select("doc_id", "grp", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")) \
         .select("doc_id", "size", F.xxhash64("grp", "shingle").alias("key"))
-    common = materialize(each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "common")
+    common = materialize(each.groupBy("key").agg(F.count("*").alias("n"), F.min("size").alias("smallest")).where("n > 1"), "common")
+    # Shingles of one document alone are its rarest, so they come before all of these.
     shared = join_totals(each, common, "key").groupBy("doc_id", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("shared"))
-    # Shingles of one document alone are its rarest.
-    rarest = (F.size("shared") - F.ceil(F.col("size") * threshold - 1e-9) + 1).cast("int")
-    keys = materialize(shared.where(rarest > 0).select("doc_id", F.explode(F.slice("shared", 1, rarest)).alias("x"))
-                       .select("doc_id", "x.key"), "rarest")
+        F.sort_array(F.collect_list(F.struct("n", "key", "smallest"))).alias("shared"))
+    # What a link to the smallest possible partner needs in common.
+    needed = (F.col("size") + F.greatest("x.smallest", F.col("size") * threshold)) * (threshold / (1 + threshold)) - 1e-6
+    keys = materialize(shared.select("doc_id", "size", F.size("shared").alias("left"), F.posexplode("shared").alias("at", "x"))
+                       .where(F.col("left") - F.col("at") >= needed).select("doc_id", "x.key"), "rarest")
     least = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
     parts = connected_components(join_totals(keys, materialize(least, "least"), "key").select("doc_id", "low"), "doc_id", "low")
     return members.select("doc_id", "items").join(parts.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")), "doc_id")
@@ -217,7 +220,7 @@ def _verified_links(members: DataFrame, threshold: float) -> DataFrame:
             todo = _unsettled(members, labels, done)
         if todo.isEmpty():
             return labels
-        pivots *= 1 if first else 8
+        pivots = MORE_PIVOTS if first else pivots * 8
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -234,17 +237,18 @@ def _groups(docs: DataFrame, threshold: float) -> DataFrame:
     out = materialize(docs.select("doc_id", "text").mapInArrow(
         _sketched, "doc_id bigint, n_shingles bigint, mark bigint, bands array<bigint>"), "sketches")
     # Equal sets form one class; only its smallest document goes on.
-    classes = out.where("n_shingles > 0").groupBy("n_shingles", "mark").agg(
-        F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
-    firsts = materialize(classes.select("n_shingles", "mark", "first.*"), "classes")
-    keys = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(keys.join(shared, "band").select("doc_id", "low"), "doc_id", "low")
+    filled = out.where("n_shingles > 0")
+    classes = materialize(filled.groupBy("n_shingles", "mark").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "classes")
+    copies = materialize(filled.join(classes.where("n > 1"), ["n_shingles", "mark"]).where("doc_id != node").select("doc_id"), "copies")
+    keys = without_keys(filled.select("doc_id", "bands"), copies, "doc_id").select("doc_id", F.explode("bands").alias("band"))
+    shared = materialize(keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("n")).where("n > 1"), "bands")
+    alike = split_by_keys(keys, shared, "band")[1].join(shared, "band").where("doc_id != low")
+    candidates = connected_components(alike.select("doc_id", "low"), "doc_id", "low")
     candidates = candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
     members = split_by_keys(docs.select("doc_id", "text"), candidates, "doc_id")[1].join(candidates, "doc_id")
     members = materialize(members.mapInArrow(_sets, "doc_id bigint, grp bigint, items binary"), "sets")
     labels = _verified_links(members, threshold)
-    component = firsts.select("n_shingles", "mark", F.col("doc_id").alias("node")).join(labels, "node", "left") \
+    component = classes.join(labels, "node", "left") \
         .select("n_shingles", "mark", F.coalesce("component", "node").alias("component_id"))
     return out.select("doc_id", "n_shingles", "mark").join(component, ["n_shingles", "mark"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -82,6 +82,19 @@ def test_template_pages_are_not_compared(spark):
     assert {400: 7, 401: 9}.items() <= {r.doc_id: r.grp for r in left}.items() and len(left) < 20
 
 
+def test_edited_copies_without_links_are_not_compared(spark):
+    """Every made-up text has four words changed, so two of them are about 0.6 alike."""
+    rng, base = random.Random(8), words(random.Random(7), 150)
+    texts = []
+    for k in range(200):
+        changed = rng.sample(range(5, 145, 10), 4)
+        texts.append(" ".join(f"text{k}word{at}" if at in changed else w for at, w in enumerate(base)))
+    texts.append(texts[3] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    members = docs.selectExpr("doc_id", "0L grp", "text").mapInArrow(near_duplicates._sets, "doc_id bigint, grp bigint, items binary")
+    assert {r.doc_id: r.grp for r in near_duplicates._regrouped(members, 0.85).collect()} == {3: 3, 200: 3}
+
+
 @pytest.mark.parametrize("hot", [1 << 16, 1])
 def test_repeats(docs, rows, hot, monkeypatch):
     monkeypatch.setattr("eventlane.operators.joins.HOT_KEYS", hot)
