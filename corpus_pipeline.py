@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlane.llm import boilerplate, decontamination, mixing, near_duplicates, quality
-from eventlane.operators.joins import split_by_keys, without_keys
+from eventlane.operators.joins import without_keys
 from eventlane.session import configure, materialize, settle
 from eventlane.sources.tables import table_path
 
@@ -53,11 +53,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     These two replace columns of the same name.
     """
-    taken = settle(spark, "taken", lambda: mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(
-        F.max("size").alias("size"), F.max("copies").alias("copies")))
-    _, possible = split_by_keys(docs.drop("size", "copies"), taken, "doc_id")
-    taken = taken.withColumnRenamed("doc_id", "_id")
-    return possible.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return mixing.take_documents(docs)
 
 
 STAGES = [

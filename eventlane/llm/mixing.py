@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlane.session import materialize
+from eventlane.session import materialize, settle
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Slices of a source's shuffled order, and of finish time; both keep every group small.
@@ -43,6 +43,20 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), pas
                     F.when(F.col("full"), F.col("cap")).otherwise(F.least("cap", level * F.col("weight"))).alias("target"))
 
 
+def _size() -> Column:
+    """The number of words of the whole text."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _spot(seed: int) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64("doc_id", F.lit(seed))
+
+
+def _slice(spot: Column) -> Column:
+    return F.pmod(spot, F.lit(ORDER_SLICES))
+
+
 def _cut(totals: DataFrame, budget: int) -> tuple[int, int]:
     """The first step whose words no longer fit, and what is left of the budget there."""
     for step, words in totals.orderBy("step").collect():
@@ -59,14 +73,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes:
     taken).  taken = size * copies, copies from 0 to `passes`.  Order and ties follow a hash of
     doc_id and seed, so reruns agree; repeated rows count as documents of their own.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    spot = F.xxhash64("doc_id", F.lit(seed))
-    sized = materialize(docs.select("doc_id", "source", size.alias("size"), spot.alias("spot")), "sizes")
+    sized = materialize(docs.select("doc_id", "source", _size().alias("size"), _spot(seed).alias("spot")), "sizes")
     targets = materialize(source_targets(sized, weights, passes), "targets")
     budget = targets.agg(F.sum("source_size")).first()[0] or 0
 
     # Words sent before a slice come from one row per source and slice, those within it from the slice.
-    sliced = sized.withColumn("slice", F.pmod("spot", F.lit(ORDER_SLICES)))
+    sliced = sized.withColumn("slice", _slice(F.col("spot")))
     before = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words")).withColumn("before", F.sum("words").over(
         Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
     within = Window.partitionBy("source", "slice").orderBy("spot", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -95,3 +107,31 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes:
         copies = copies + F.when((F.col("size") > 0) & (F.col("target") > 0) & fits, 1).otherwise(0)
     return queued.withColumn("copies", copies).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def take_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes: int = 3, seed: int = 7) -> DataFrame:
+    """The documents that the mix takes, with their `size` in words and `copies`, the number of times they are taken.
+
+    These two replace columns of the same name.  A source's documents are taken equally often up to some place
+    in its order, and less often from there on.  So one row per source tells the copies of all its slices but
+    the few in which they change; only documents of those are joined by doc_id, and all other texts stay where they are.
+    """
+    columns = docs.drop("size", "copies").columns
+    mixed = settle(docs.sparkSession, "mixed", lambda: mix_sources(docs, weights, passes, seed).where("size > 0")
+                   .select("doc_id", "source", "size", "copies"))
+    at = _slice(_spot(seed))
+    runs = mixed.groupBy("source", "copies").agg(F.min(at).alias("low"), F.max(at).alias("high")) \
+        .groupBy(F.col("source").alias("_source")).agg(F.collect_list(F.struct("copies", "low", "high")).alias("_runs"))
+    runs = materialize(runs, "runs")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        here = F.filter("_runs", lambda run: at.between(run["low"], run["high"]))["copies"]
+        return rows.join(runs, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_copies", here)
+
+    # Rows without a doc_id count as one document, whatever their sources.
+    alike = (F.size("_copies") == 1) & F.col("doc_id").isNotNull()
+    rows = placed(docs.drop("size", "copies").where(F.col("text").rlike(WORD)))
+    whole = rows.where(alike & (F.get("_copies", 0) > 0)).select(*columns, _size().alias("size"), F.get("_copies", 0).alias("copies"))
+    taken = placed(mixed).where(~alike & (F.col("copies") > 0)).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.max("size").alias("size"), F.max("copies").alias("copies"))
+    return whole.unionByName(rows.where(~alike).join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*columns, "size", "copies"))

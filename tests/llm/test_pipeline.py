@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import pytest
 
 import corpus_pipeline
+from eventlane.llm import mixing
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -62,6 +64,25 @@ def test_mix_and_whole_run(spark, folder):
     assert ids(out) <= {*range(60), None} and "all sites" not in " ".join(r.text for r in out.collect())
 
 
+def test_mix_leaves_texts_in_place(spark, tmp_path):
+    """Taking documents by their mix must not send their texts through a shuffle."""
+    rng = random.Random(8)
+    rows = [(k, " ".join(f"{rng.getrandbits(40):x}" for _ in range(300)), f"s{k % 5}") for k in range(3000)]  # made-up words
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {f: f.stat().st_size for x in folders for f in pathlib.Path(x.getPath()).rglob("shuffle_*.data")}
+    limit, before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), shuffled()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 10000)
+    try:
+        got = {(r.doc_id, r.text, r["size"], r.copies) for r in STAGES["source_mix"](spark, docs, "").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(size for f, size in shuffled().items() if f not in before) < sum(len(r[1]) for r in rows) / 4
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    assert got == {(k, text, 300, copies[k]) for k, text, _ in rows if copies[k]}
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_empty_tables(spark, folder, stage):
     assert after(spark, folder, stage, spark.read.parquet(f"{folder}/documents.parquet").limit(0)).isEmpty()
