@@ -28,11 +28,12 @@ def full_packages(lines: DataFrame, progress: DataFrame, size: int = PACKAGE_SIZ
     progress: per source the first line that was not sent and the number of packages before it.  element is
     the object's JSON text with its package_id, which is source#package_no.
     """
-    todo = lines.join(progress.select("source", "offset", "packages"), "source", "left") \
+    # Tables of one row per file are broadcast: a shuffle by file would leave all parsing to as many tasks as there are files.
+    todo = lines.join(F.broadcast(progress.select("source", "offset", "packages")), "source", "left") \
         .where(F.col("line_no") >= F.coalesce("offset", F.lit(0)))
     objects, _ = split_lines(todo.select("source", "line_no", "value", F.coalesce("packages", F.lit(0)).alias("sent")))
     full = objects.groupBy("source").agg(F.floor(F.count("*") / size).alias("full"))
-    numbered = number_objects(objects, size).join(full, "source").where(F.col("package_no") < F.col("full"))
+    numbered = number_objects(objects, size).join(F.broadcast(full), "source").where(F.col("package_no") < F.col("full"))
     numbered = numbered.withColumn("package_no", F.col("package_no") + F.col("sent"))
     package_id = F.concat("source", F.lit("#"), F.col("package_no").cast("string"))
     return numbered.select("source", "line_no", "package_no", F.col("pos_in_package").alias("pos"), package_id.alias("package_id"),

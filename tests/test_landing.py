@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import json
+import re
 
 import pytest
 
@@ -92,3 +93,11 @@ def test_a_stopped_run_is_completed(spark, tmp_path, monkeypatch, stop):
 def test_nothing_to_send(spark, tmp_path):
     landing.land_events(spark, table(spark, {"a": made_up(5)}), f"{tmp_path}/x", size=10)
     assert landing.landed_events(spark, f"{tmp_path}/x").isEmpty() and landing.sent_offsets(spark, f"{tmp_path}/x").isEmpty()
+
+
+def test_lines_are_not_dealt_by_file(spark):
+    """A few large files must not leave the parsing to as many tasks: no join on the file alone moves its lines."""
+    lines = spark.createDataFrame([("a", 0, "{}")], "source string, line_no bigint, value string")
+    progress = spark.createDataFrame([], "source string, offset bigint, packages bigint")
+    plan = landing.full_packages(lines, progress)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"(SortMerge|ShuffledHash)Join \[source#\d+\]", plan)
